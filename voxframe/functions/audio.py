@@ -1,0 +1,45 @@
+"""Waveform statistics over ``ARRAY<FLOAT>`` columns, in Spark expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from voxframe.config import NORM_EPSILON
+from voxframe.functions.arrays import let
+
+
+def downmix(samples: Column, channels: Column) -> Column:
+    """Average interleaved stereo pairs ``(x[2i] + x[2i+1]) / 2``; mono passes through."""
+    def pairs(xs: Column) -> Column:
+        half = F.sequence(F.lit(0), F.floor(F.size(xs) / 2).cast("int") - 1)
+        return F.when(F.size(xs) < 2, F.array().cast("array<float>")).otherwise(
+            F.transform(half, lambda i: ((F.get(xs, 2 * i) + F.get(xs, 2 * i + 1)) / 2).cast("float")))
+    return F.when(channels == 2, let(samples, pairs)).otherwise(samples)
+
+
+def normalize_waveform(samples: Column) -> Column:
+    """``(x - mean) / sqrt(population variance + 1e-7)`` per array, in double.
+
+    Mean and variance are computed once per row through ``aggregate``'s finish
+    step and bound before the per-element ``transform``.
+    """
+    def stats(xs: Column) -> Column:
+        n = F.size(xs).cast("double")
+        total = F.aggregate(xs, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))
+        return F.struct(n.alias("n"), (total / F.greatest(n, F.lit(1.0))).alias("mean"))
+
+    def scale(xs: Column) -> Column:
+        def with_mean(st: Column) -> Column:
+            mean = st["mean"]
+            sq = F.aggregate(xs, F.lit(0.0).cast("double"),
+                             lambda acc, x: acc + (x.cast("double") - mean) * (x.cast("double") - mean),
+                             lambda acc: F.sqrt(acc / F.greatest(st["n"], F.lit(1.0)) + F.lit(NORM_EPSILON)))
+            return let(sq, lambda sd: F.transform(xs, lambda x: ((x.cast("double") - mean) / sd).cast("float")))
+        return let(stats(xs), with_mean)
+
+    return F.when(samples.isNull(), F.lit(None).cast("array<float>")).otherwise(let(samples, scale))
+
+
+def duration_seconds(frames: Column, rate: Column) -> Column:
+    return (frames.cast("double") / rate.cast("double"))
