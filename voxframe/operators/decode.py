@@ -147,3 +147,28 @@ def mono_16k(scale: str = "unit", normalize: bool = False, method: str = "linear
     """The decoder every recogniser input goes through: mono, 16 kHz."""
     return audio_decoder(scale=scale, mono=True, target_rate=TARGET_RATE, method=method,
                          normalize=normalize, with_samples=with_samples)
+
+
+@lru_cache(maxsize=None)
+def _transcoder_udf(target_rate: int, method: str):
+    def transcode_batch(content: pa.Array) -> pa.Array:
+        out = []
+        for data in content.to_pylist():
+            parsed = wav.parse_wav(data)
+            if parsed.error is not None:
+                out.append(None)
+                continue
+            x = wav.resample_channels(parsed.pcm, parsed.channels, parsed.rate, target_rate, method)
+            out.append(wav.encode_wav(wav.to_pcm16(x), target_rate, parsed.channels))
+        return pa.array(out, pa.binary())
+
+    return F.arrow_udf(transcode_batch, T.BinaryType())
+
+
+def wav_transcoder(target_rate: int = TARGET_RATE, method: str = "linear") -> Callable[[Column], Column]:
+    """``Column -> Column``: clip bytes to a 16-bit PCM WAV at ``target_rate``, channels kept.
+
+    Values are rounded to the nearest integer and clipped to 16 bits. Clips
+    that do not decode give null.
+    """
+    return _transcoder_udf(target_rate, method)
