@@ -141,14 +141,19 @@ def _emission_scores(spark, data_dir):
     return ev.score_pairs(ev.emission_pairs(u, e, runs_t, tokens))
 
 
-def evaluate_run(spark: SparkSession, data_dir: str, preview_dir: str | None = None) -> DataFrame:
+def evaluate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word error rate of every frame-scoring run over the distinct paths of its split.
 
-    Five preview pairs per run are written to ``preview_dir``.
+    Per-utterance scores are written once to ``{out_dir}/scored`` (which also
+    cuts the lineage); five preview pairs per run go to ``{out_dir}/previews``
+    and the metrics are computed from the written scores.
     """
-    scored = _emission_scores(spark, data_dir)
-    preview_dir = preview_dir or f"{run_folder(spark, 'evaluate_run')}/previews"
-    _previews(scored).write.parquet(preview_dir)
+    out_dir = out_dir or run_folder(spark, "evaluate_run")
+    _emission_scores(spark, data_dir).select(
+        "run_id", "split", "path", "line_no", "reference", "hypothesis", "missing", "errors", "ref_words",
+    ).write.parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
+    _previews(scored).write.parquet(f"{out_dir}/previews")
     return ev.wer_by(scored, ["run_id"], [
         F.count(F.lit(1)).alias("utterances"), F.count(F.when(F.col("missing"), 1)).alias("missing")
     ]).select("run_id", "utterances", "missing", "errors", "ref_words", "wer")

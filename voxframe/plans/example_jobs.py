@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,24 +39,20 @@ def _lines(spark, data_dir, splits, limits):
     return kept.unionByName(u.where(F.col("split").isin(free))) if free else kept
 
 
-def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None = None,
-                      max_test: int | None = None, clip_root: str = CLIP_ROOT,
-                      vocabulary: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(examples, rejected, vocabulary)`` for the train and test splits, lazily.
-
-    Waveforms: unit scale, channels averaged, linearly resampled to 16 kHz,
-    normalised per clip. Labels: the sentence encoded with the vocabulary
-    fitted on the (taken) train sentences. Lines are taken first and lines
-    whose clip fails are rejected after, with the reason.
-    """
+def _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary):
+    """Train and test lines joined to their normalised 16 kHz waveform, and the vocabulary."""
     lines = _lines(spark, data_dir, ("train", "test"), {"train": max_train, "test": max_test})
     clips = read_table(spark, data_dir, "clips")
-    vocabulary = vocabulary if vocabulary is not None else fit_vocabulary(
-        lines.where(F.col("split") == "train").select("sentence"))
-    info = fitted_vocabulary_info(vocabulary, "fitted")
+    if vocabulary is None:
+        vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
     only_needed = max_train is not None or max_test is not None
     decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True), clip_root,
                                         only_needed=only_needed)
+    return decoded, vocabulary
+
+
+def _split_outcomes(decoded: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    info = fitted_vocabulary_info(vocabulary, "fitted")
     ok = F.col("audio.error_code").isNull()
     good = decoded.where(ok).withColumn("vocab_name", F.lit("fitted")).join(F.broadcast(info), "vocab_name")
     examples = good.select(
@@ -63,23 +60,67 @@ def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None
         F.col("audio.samples").alias("input_values"),
         encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id")).alias("labels"))
     rejected = decoded.where(~ok).select("split", "line_no", "path", F.col("audio.error_code").alias("reason"))
+    return examples, rejected
+
+
+def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None = None,
+                      max_test: int | None = None, clip_root: str = CLIP_ROOT,
+                      vocabulary: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(examples, rejected, vocabulary)`` for the train and test splits, lazily.
+
+    Waveforms: unit scale, channels averaged, linearly resampled to 16 kHz,
+    normalised per clip. Labels: the sentence encoded with the vocabulary
+    fitted on the (taken) train sentences. Lines are taken first and lines
+    whose clip fails are rejected after, with the reason.
+    """
+    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary)
+    examples, rejected = _split_outcomes(decoded, vocabulary)
     return examples, rejected, vocabulary
 
 
+def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_ROOT) -> DataFrame:
+    """``(split, line_no, n_samples, n_labels)`` of the prepared examples, without decoding samples.
+
+    Batch plans need only which lines survive and how long their waveform and
+    label are; both follow from the WAV header and the sentence, so the
+    waveforms are never materialised.
+    """
+    lines = _lines(spark, data_dir, ("train", "test"), None)
+    clips = read_table(spark, data_dir, "clips")
+    vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
+    info = fitted_vocabulary_info(vocabulary, "fitted")
+    probed = clip_ops.lines_with_audio(lines, clips, mono_16k(with_samples=False), clip_root)
+    good = (probed.where(F.col("audio.error_code").isNull()).withColumn("vocab_name", F.lit("fitted"))
+            .join(F.broadcast(info), "vocab_name"))
+    labels = encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id"))
+    return good.select("split", "line_no", F.col("audio.n_samples").cast("int").alias("n_samples"),
+                       F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"))
+
+
 def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      max_train: int | None = None, max_test: int | None = None,
                      clip_root: str = CLIP_ROOT) -> DataFrame:
     """Prepare examples and publish them, partitioned by split, with vocabulary and rejects.
 
     ``out_dir`` holds ``examples/`` and ``rejected/`` (atomically replaced
-    on every run) and the vocabulary files. Returns the published examples.
+    on every run) and the vocabulary files. Each clip is decoded once: the
+    decoded lines are persisted on executor disks while both tables are
+    written (lineage is kept, so a lost executor recomputes its share).
+    Returns the published examples.
     """
     out_dir = out_dir or f"{work_dir(spark)}/prepared_examples"
-    examples, rejected, vocabulary = prepared_examples(spark, data_dir, max_train, max_test, clip_root)
-    vocab_io.write_vocabulary(vocabulary, f"{out_dir}/vocabulary/{_stamp()}",
-                              settings=vocab_io.settings_json("[UNK]", "[PAD]"))
-    publish(examples, f"{out_dir}/examples", partition_by=["split"])
-    publish(rejected, f"{out_dir}/rejected")
+    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, None)
+    vocabulary = vocabulary.cache()
+    decoded = decoded.persist(StorageLevel.DISK_ONLY)
+    try:
+        examples, rejected = _split_outcomes(decoded, vocabulary)
+        vocab_io.write_vocabulary(vocabulary, f"{out_dir}/vocabulary/{_stamp()}",
+                                  settings=vocab_io.settings_json("[UNK]", "[PAD]"))
+        publish(examples, f"{out_dir}/examples", partition_by=["split"])
+        publish(rejected, f"{out_dir}/rejected")
+    finally:
+        decoded.unpersist()
+        vocabulary.unpersist()
     return read_current(spark, f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
 
 
@@ -100,15 +141,15 @@ def write_examples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 8, epochs: int = 1,
                    seed: int = DEFAULT_SEED, shuffle: bool | None = None) -> DataFrame:
     """Fixed-size batches of the prepared examples (train shuffled per epoch, test in order)."""
-    examples, _, _ = prepared_examples(spark, data_dir)
-    return batching.assign_batches(examples.select("split", "line_no"), batch_size, epochs, seed, shuffle)
+    keys = prepared_lengths(spark, data_dir).select("split", "line_no")
+    return batching.assign_batches(keys, batch_size, epochs, seed, shuffle)
 
 
 def group_by_length(spark: SparkSession, data_dir: str, batch_size: int = 4, mega: int | None = None,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Length-grouped batches of the train examples."""
-    examples, _, _ = prepared_examples(spark, data_dir)
-    lengths = examples.where(F.col("split") == "train").select("line_no", F.size("input_values").alias("length"))
+    lengths = (prepared_lengths(spark, data_dir).where(F.col("split") == "train")
+               .select("line_no", F.col("n_samples").alias("length")))
     return batching.group_by_length(lengths, batch_size, mega, seed)
 
 
@@ -134,9 +175,8 @@ def pad_labels(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: in
 
 def padding_savings(spark: SparkSession, data_dir: str, batch_size: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """Padding of plain shuffled batches against length-grouped batches, train split."""
-    examples, _, _ = prepared_examples(spark, data_dir)
-    lengths = examples.where(F.col("split") == "train").select("split", "line_no",
-                                                              F.size("input_values").alias("length"))
+    lengths = (prepared_lengths(spark, data_dir).where(F.col("split") == "train")
+               .select("split", "line_no", F.col("n_samples").alias("length")))
     plain = (batching.assign_batches(lengths.select("split", "line_no"), batch_size, 1, seed, True)
              .join(lengths, ["split", "line_no"]).select(F.lit("plain").alias("method"), "batch", "length"))
     grouped = batching.group_by_length(lengths.select("line_no", "length"), batch_size, None, seed).select(
@@ -154,10 +194,7 @@ def padding_savings(spark: SparkSession, data_dir: str, batch_size: int = 4, see
 def epoch_batch_plan(spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 8,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Shuffled train batches for several epochs, with lengths only (no waveforms)."""
-    examples, _, _ = prepared_examples(spark, data_dir)
-    lengths = examples.where(F.col("split") == "train").select(
-        "split", "line_no", F.size("input_values").cast("int").alias("n_samples"),
-        F.coalesce(F.size("labels"), F.lit(0)).cast("int").alias("n_labels"))
+    lengths = prepared_lengths(spark, data_dir).where(F.col("split") == "train")
     plan = batching.assign_batches(lengths.select("split", "line_no"), batch_size, epochs, seed, True)
     return plan.join(lengths, ["split", "line_no"]).select("epoch", "line_no", "batch", "pos", "n_samples",
                                                            "n_labels")
