@@ -42,6 +42,24 @@ def write_whole(path: str, payload: bytes) -> None:
     os.replace(tmp, path)
 
 
+def local_folder(uri: str) -> str:
+    """The file-system path of a ``file:`` URI or plain path, for Python file I/O.
+
+    Spark qualifies folders as ``file:/...`` URIs; ``open`` would treat that
+    as a relative name. Other schemes (object stores, HDFS) cannot be written
+    with Python file I/O, so they are refused instead of being misread.
+    """
+    if uri.startswith("file://"):
+        path = uri[len("file://"):]
+    elif uri.startswith("file:"):
+        path = uri[len("file:"):]
+    elif ":" in uri.split("/", 1)[0]:
+        raise ValueError(f"WAV export needs a mounted folder, not {uri!r}")
+    else:
+        path = uri
+    return path.rstrip("/") or "/"
+
+
 def _exporter(out_dir: str, prefix: str):
     def export(batches):
         os.makedirs(out_dir, exist_ok=True)
@@ -79,4 +97,4 @@ def export_wav(lines: DataFrame, out_dir: str, prefix: str = "sample_") -> DataF
     again rewrites the same files.
     """
     return lines.select("split", F.col("line_no").cast("long"), "content").mapInArrow(
-        _exporter(out_dir.rstrip("/"), prefix), EXPORT_SCHEMA)
+        _exporter(local_folder(out_dir), prefix), EXPORT_SCHEMA)
