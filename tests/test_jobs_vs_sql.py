@@ -1,9 +1,10 @@
+import datetime
 import math
 
 import duckdb
 import pytest
 
-from voxframe.plans import manifest_jobs, evaluation_jobs
+from voxframe.plans import clip_jobs, evaluation_jobs, manifest_jobs
 from voxframe.plans.reference_sql import reference_sql
 
 TABLES = ["utterances", "clips", "converted_clips", "emissions", "transcripts", "model_runs", "model_tokens"]
@@ -17,17 +18,37 @@ JOBS = {
     "manifest_duplicates": manifest_jobs.manifest_duplicates,
     "top_speakers": manifest_jobs.top_speakers,
     "pair_transcripts": evaluation_jobs.pair_transcripts,
+    "missing_clips": clip_jobs.missing_clips,
+    "orphan_clips": clip_jobs.orphan_clips,
+    "speaker_split_overlap": manifest_jobs.speaker_split_overlap,
+    "basename_collisions": manifest_jobs.basename_collisions,
+    "validate_manifest": manifest_jobs.validate_manifest,
+    "dedupe_emissions": evaluation_jobs.dedupe_emissions,
+    "latest_transcripts": evaluation_jobs.latest_transcripts,
+    "argmax_ids": evaluation_jobs.argmax_ids,
+    "ctc_decode": evaluation_jobs.ctc_decode,
+    "word_errors": evaluation_jobs.word_errors,
+    "word_error_rate": evaluation_jobs.word_error_rate,
+    "score_transcripts": evaluation_jobs.score_transcripts,
+    "evaluate_run": evaluation_jobs.evaluate_run,
+    "wer_by_sentence_length": evaluation_jobs.wer_by_sentence_length,
+    "preview_predictions": evaluation_jobs.preview_predictions,
 }
 
 
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     return v
 
 
 def _duck(data_dir):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
@@ -41,9 +62,9 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     if not os.path.isdir(data_dir):
         pytest.skip("no such table folder")
     sql = reference_sql()[name]
-    expected = sorted(tuple(_norm(v) for v in row) for row in _duck(data_dir).sql(sql).fetchall())
+    expected = sorted((tuple(_norm(v) for v in row) for row in _duck(data_dir).sql(sql).fetchall()), key=repr)
     df = JOBS[name](spark, data_dir)
-    got = sorted(tuple(_norm(v) for v in row) for row in df.collect())
+    got = sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
 
