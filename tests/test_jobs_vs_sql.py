@@ -4,7 +4,7 @@ import math
 import duckdb
 import pytest
 
-from voxframe.plans import clip_jobs, evaluation_jobs, manifest_jobs
+from voxframe.plans import audio_jobs, clip_jobs, evaluation_jobs, manifest_jobs, vocabulary_jobs
 from voxframe.plans.reference_sql import reference_sql
 
 TABLES = ["utterances", "clips", "converted_clips", "emissions", "transcripts", "model_runs", "model_tokens"]
@@ -33,6 +33,19 @@ JOBS = {
     "evaluate_run": evaluation_jobs.evaluate_run,
     "wer_by_sentence_length": evaluation_jobs.wer_by_sentence_length,
     "preview_predictions": evaluation_jobs.preview_predictions,
+    "compare_runs": evaluation_jobs.compare_runs,
+    "ctc_feasibility": evaluation_jobs.ctc_feasibility,
+    "wer_by_speaker_group": evaluation_jobs.wer_by_speaker_group,
+    "run_coverage": evaluation_jobs.run_coverage,
+    "distinct_characters": manifest_jobs.distinct_characters,
+    "encode_labels": manifest_jobs.encode_labels,
+    "decode_labels": manifest_jobs.decode_labels,
+    "unknown_token_rate": manifest_jobs.unknown_token_rate,
+    "normalize_text": manifest_jobs.normalize_text,
+    "fit_vocabulary": vocabulary_jobs.fit_vocabulary,
+    "read_vocabulary": vocabulary_jobs.read_vocabulary,
+    "read_clips": audio_jobs.read_clips,
+    "attach_clips": clip_jobs.attach_clips,
 }
 
 
