@@ -18,22 +18,25 @@ from voxframe.operators.ordering import number_within
 
 
 def assign_batches(keys: DataFrame, batch_size: int = 8, epochs: int = 1, seed: int = DEFAULT_SEED,
-                   shuffle: bool | None = None, split_col: str = "split", key_col: str = "line_no") -> DataFrame:
+                   shuffle: bool | None = None, split_col: str = "split", key_col: str = "line_no",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """``(split, epoch, line_no, batch, pos)`` for every row and epoch.
 
     Within a split and epoch rows are ordered by ``md5(seed:epoch:split:line_no)``
     when shuffling (the default for ``train`` only) or by ``line_no``; row
     ``i`` goes to batch ``i div batch_size`` at position ``i mod batch_size``.
-    Epochs are numbered from 0 and each gets its own shuffle.
+    Epochs are numbered from 0 and each gets its own shuffle. ``carry``
+    names small columns (such as a length) to keep beside the keys.
     """
-    k = keys.select(split_col, key_col).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    k = keys.select(split_col, key_col, *carry).withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     shuffled = (F.col(split_col) == "train") if shuffle is None else F.lit(bool(shuffle))
     k = k.withColumn("_key", F.when(shuffled, seeded_key(seed, F.col("epoch"), F.col(split_col), F.col(key_col)))
                      .otherwise(F.lit("")))
     numbered = number_within(k, [split_col, "epoch"], ["_key", key_col], name="_i")
     return numbered.select(split_col, F.col("epoch").cast("int"), key_col,
                            F.floor(F.col("_i") / batch_size).cast("long").alias("batch"),
-                           F.pmod(F.col("_i"), F.lit(batch_size)).cast("int").alias("pos"))
+                           F.pmod(F.col("_i"), F.lit(batch_size)).cast("int").alias("pos"), *carry)
 
 
 def group_by_length(lengths: DataFrame, batch_size: int = 4, mega: int | None = None,
@@ -87,12 +90,21 @@ def attention_mask(n_real: Column, length: Column) -> Column:
 
 def pad_to_batch(plan: DataFrame, examples: DataFrame, value_col: str, pad_value, element_type: str,
                  batch_cols: tuple[str, ...] = ("split", "epoch", "batch"),
-                 join_cols: tuple[str, ...] = ("split", "line_no")) -> DataFrame:
+                 join_cols: tuple[str, ...] = ("split", "line_no"),
+                 lengths: DataFrame | None = None) -> DataFrame:
     """Pad ``value_col`` of each example to its batch's longest, per the plan.
 
     Batch maxima come from keys and lengths; the payload is joined once.
+    A plan that already carries each row's length ``n`` (known without the
+    payload, for example from audio headers) is used as it is; otherwise
+    ``lengths`` (``join_cols`` and ``n``) are joined, or measured on
+    ``examples``.
     """
-    lengths = examples.select(*join_cols, F.coalesce(F.size(value_col), F.lit(0)).alias("n"))
-    maxima = batch_maxima(plan, lengths, list(batch_cols), list(join_cols))
+    if "n" in plan.columns:
+        maxima = plan.withColumn("batch_max", F.max("n").over(Window.partitionBy(*batch_cols)))
+    else:
+        if lengths is None:
+            lengths = examples.select(*join_cols, F.coalesce(F.size(value_col), F.lit(0)).alias("n"))
+        maxima = batch_maxima(plan, lengths, list(batch_cols), list(join_cols))
     joined = maxima.join(examples.select(*join_cols, value_col), list(join_cols))
     return joined.withColumn(value_col, pad_to(F.col(value_col), F.col("batch_max"), pad_value, element_type))

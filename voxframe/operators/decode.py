@@ -111,7 +111,9 @@ def _decoder_udf(scale: str, mono: bool, target_rate: int | None, method: str,
         return pa.StructArray.from_arrays(arrays, fields=[pa.field(f.name, a.type)
                                                           for f, a in zip(return_type.fields, arrays)])
 
-    return F.arrow_udf(decode_batch, return_type)
+    # Marked non-deterministic so the optimizer never copies the call into
+    # both a filter and a projection: each clip is decoded exactly once.
+    return F.arrow_udf(decode_batch, return_type).asNondeterministic()
 
 
 def audio_decoder(scale: str = "unit", mono: bool = False, target_rate: int | None = None,
@@ -162,7 +164,7 @@ def _transcoder_udf(target_rate: int, method: str):
             out.append(wav.encode_wav(wav.to_pcm16(x), target_rate, parsed.channels))
         return pa.array(out, pa.binary())
 
-    return F.arrow_udf(transcode_batch, T.BinaryType())
+    return F.arrow_udf(transcode_batch, T.BinaryType()).asNondeterministic()
 
 
 def wav_transcoder(target_rate: int = TARGET_RATE, method: str = "linear") -> Callable[[Column], Column]:

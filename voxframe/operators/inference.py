@@ -107,5 +107,7 @@ def logits_column(factory) -> Callable[[Column], Column]:
                 out.append(model(np.asarray(wave, dtype=np.float32)).tolist())
         return pa.array(out, pa.list_(pa.list_(pa.float32())))
 
-    udf = F.arrow_udf(infer, LOGITS_TYPE)
+    # Non-deterministic for the optimizer: the model runs once per row even
+    # when the result is used in several expressions.
+    udf = F.arrow_udf(infer, LOGITS_TYPE).asNondeterministic()
     return lambda c: udf(c)

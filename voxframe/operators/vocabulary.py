@@ -103,3 +103,16 @@ def as_scalar(info: DataFrame) -> F.Column:
     inlined, with no join against the large side.
     """
     return info.select(F.struct(*[F.col(c) for c in info.columns]).alias("v")).scalar()
+
+
+def with_vocabulary(rows: DataFrame, info: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """``rows`` with the lookup fields of a one-vocabulary table as columns.
+
+    The vocabulary (one row, bounded by an alphabet) becomes a scalar
+    subquery, so no join or cross product is planned against ``rows``; more
+    than one row fails the job instead of multiplying rows.
+    """
+    fields = fields or [c for c in info.columns if c != "vocab_name"]
+    v = as_scalar(info.select(*fields))
+    kept = [c for c in rows.columns if c not in fields]
+    return rows.withColumn("_vocab", v).select(*kept, *[F.col("_vocab")[f].alias(f) for f in fields])

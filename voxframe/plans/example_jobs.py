@@ -6,7 +6,7 @@ import time
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxframe.config import CLIP_ROOT, DEFAULT_SEED, INPUT_PAD, LABEL_IGNORE
@@ -18,8 +18,9 @@ from voxframe.operators.decode import mono_16k
 from voxframe.operators.inference import band_energy_factory, logits_column
 from voxframe.operators.ordering import number_within
 from voxframe.operators.sampling import sample_rows, take_first
-from voxframe.operators.vocabulary import fit_vocabulary, fitted_vocabulary_info, vocabulary_info
-from voxframe.session import run_folder, work_dir
+from voxframe.operators.vocabulary import (fit_vocabulary, fitted_vocabulary_info, vocabulary_info,
+                                           with_vocabulary)
+from voxframe.session import checkpoint_dir, run_folder, work_dir
 from voxframe.sources import vocabulary as vocab_io
 from voxframe.sources.publish import publish, read_current
 from voxframe.sources.tables import read_table
@@ -54,7 +55,7 @@ def _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary):
 def _split_outcomes(decoded: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
     info = fitted_vocabulary_info(vocabulary, "fitted")
     ok = F.col("audio.error_code").isNull()
-    good = decoded.where(ok).withColumn("vocab_name", F.lit("fitted")).join(F.broadcast(info), "vocab_name")
+    good = with_vocabulary(decoded.where(ok), info)
     examples = good.select(
         "split", "line_no", "path", F.col("sentence").alias("text"),
         F.col("audio.samples").alias("input_values"),
@@ -83,18 +84,22 @@ def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_R
 
     Batch plans need only which lines survive and how long their waveform and
     label are; both follow from the WAV header and the sentence, so the
-    waveforms are never materialised.
+    waveforms are never materialised. The table is checkpointed to the
+    cluster's checkpoint folder (a few integers per line).
     """
     lines = _lines(spark, data_dir, ("train", "test"), None)
     clips = read_table(spark, data_dir, "clips")
     vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
     info = fitted_vocabulary_info(vocabulary, "fitted")
     probed = clip_ops.lines_with_audio(lines, clips, mono_16k(with_samples=False), clip_root)
-    good = (probed.where(F.col("audio.error_code").isNull()).withColumn("vocab_name", F.lit("fitted"))
-            .join(F.broadcast(info), "vocab_name"))
+    good = with_vocabulary(probed.where(F.col("audio.error_code").isNull()), info)
     labels = encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id"))
-    return good.select("split", "line_no", F.col("audio.n_samples").cast("int").alias("n_samples"),
-                       F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"))
+    lengths = good.select("split", "line_no", F.col("audio.n_samples").cast("int").alias("n_samples"),
+                          F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"))
+    # Batch plans read this small table several times (numbering, joins);
+    # checkpointing it reads the clip files once instead of once per use.
+    checkpoint_dir(spark)
+    return lengths.checkpoint()
 
 
 def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -154,8 +159,15 @@ def group_by_length(spark: SparkSession, data_dir: str, batch_size: int = 4, meg
 
 
 def _padded(spark, data_dir, value_col, pad_value, element_type, batch_size=8, seed=DEFAULT_SEED):
+    """Examples padded per batch; each clip is fully decoded once.
+
+    The plan and the batch maxima come from header-derived lengths (keys and
+    integers only); the decoded payload meets them in a single join.
+    """
     examples, _, _ = prepared_examples(spark, data_dir)
-    plan = batching.assign_batches(examples.select("split", "line_no"), batch_size, 1, seed)
+    lengths = prepared_lengths(spark, data_dir).select(
+        "split", "line_no", F.col("n_samples" if value_col == "input_values" else "n_labels").alias("n"))
+    plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("n",))
     return batching.pad_to_batch(plan, examples, value_col, pad_value, element_type)
 
 
@@ -203,32 +215,50 @@ def epoch_batch_plan(spark: SparkSession, data_dir: str, epochs: int = 3, batch_
 # --- chunk padding of PCM-scale examples ---------------------------------------------
 
 def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip_root):
+    """Chunk-padded PCM examples and the rejected lines, decoding each clip once.
+
+    A header pass gives every line's outcome, waveform length and label
+    length; it is checkpointed (a few integers per line) and feeds both the
+    rejects and the chunk plan, so chunk maxima are known before any
+    waveform exists. The decoded payload then meets the plan in one join.
+    """
     lines = _lines(spark, data_dir, ("train", "test"), limits) if limits else \
         read_table(spark, data_dir, "utterances").select("split", "line_no", "path", "sentence")
     clips = read_table(spark, data_dir, "clips")
-    decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", normalize=True), clip_root,
-                                        only_needed=bool(limits))
-    ok = F.col("audio.error_code").isNull()
     tokens = read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name)
     info = vocabulary_info(tokens)
-    good = decoded.where(ok).withColumn("vocab_name", F.lit(vocab_name)).join(F.broadcast(info), "vocab_name")
-    examples = good.select("split", "line_no", F.col("audio.samples").alias("input_values"),
-                           encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id")).alias("labels"),
-                           F.col("pad_id"))
-    numbered = number_within(examples.select("split", "line_no"), ["split"], ["line_no"], name="_i")
-    plan = numbered.select("split", "line_no", F.floor(F.col("_i") / chunk_size).cast("int").alias("chunk"))
-    audio = batching.pad_to_batch(plan, examples, "input_values", INPUT_PAD, "float", ("split", "chunk"))
-    label_lengths = examples.select("split", "line_no", F.coalesce(F.size("labels"), F.lit(0)).alias("n"))
-    lab = batching.batch_maxima(plan, label_lengths, ["split", "chunk"], ["split", "line_no"])
-    lab = lab.join(examples.select("split", "line_no", "labels", "pad_id"), ["split", "line_no"])
+    ok = F.col("audio.error_code").isNull()
+
+    def labelled(df):
+        return with_vocabulary(df, info).withColumn(
+            "labels", encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id")))
+
+    probed = labelled(clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", with_samples=False),
+                                                clip_root, only_needed=bool(limits)))
+    checkpoint_dir(spark)
+    outcomes = probed.select("split", "line_no", "path", F.col("audio.error_code").alias("reason"),
+                             F.col("audio.n_samples").cast("int").alias("n"),
+                             F.coalesce(F.size("labels"), F.lit(0)).cast("int").alias("n_lab")).checkpoint()
+    good = outcomes.where(F.col("reason").isNull())
+    numbered = number_within(good.select("split", "line_no", "n", "n_lab"), ["split"], ["line_no"], name="_i")
+    chunk = Window.partitionBy("split", "chunk")
+    plan = (numbered.withColumn("chunk", F.floor(F.col("_i") / chunk_size).cast("int"))
+            .withColumn("batch_max", F.max("n").over(chunk))
+            .withColumn("label_max", F.max("n_lab").over(chunk)))
+    decoded = labelled(clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", normalize=True),
+                                                 clip_root, only_needed=bool(limits)))
+    examples = decoded.where(ok).select("split", "line_no", F.col("audio.samples").alias("input_values"),
+                                        "labels", "pad_id")
     pad_value = F.col("pad_id") if label_pad is None else F.lit(label_pad)
-    lab = lab.select("split", "line_no", F.concat(
-        F.coalesce(F.col("labels"), F.array().cast("array<int>")),
-        F.array_repeat(pad_value.cast("int"), F.greatest(F.col("batch_max") - F.col("n"), F.lit(0)).cast("int"))
-    ).alias("labels"))
-    out = audio.select("split", "line_no", "chunk", "input_values", F.col("n").alias("_n"),
-                       F.col("batch_max").alias("_max")).join(lab, ["split", "line_no"])
-    rejected = decoded.where(~ok).select("split", "line_no", "path", F.col("audio.error_code").alias("reason"))
+    out = plan.join(examples, ["split", "line_no"]).select(
+        "split", "line_no", "chunk",
+        batching.pad_to(F.col("input_values"), F.col("batch_max"), INPUT_PAD, "float").alias("input_values"),
+        F.concat(F.coalesce(F.col("labels"), F.array().cast("array<int>")),
+                 F.array_repeat(pad_value.cast("int"),
+                                F.greatest(F.col("label_max") - F.col("n_lab"), F.lit(0)).cast("int"))
+                 ).alias("labels"),
+        F.col("n").alias("_n"), F.col("batch_max").alias("_max"))
+    rejected = outcomes.where(F.col("reason").isNotNull()).select("split", "line_no", "path", "reason")
     return out, rejected
 
 
@@ -299,9 +329,9 @@ def transcribe_clips(spark: SparkSession, data_dir: str, n: int | None = None, s
         row = info.first()
         model_factory = band_energy_factory(row["size"], row["pad_id"])
     infer = logits_column(model_factory)
-    scored = (decoded.where(F.col("audio.error_code").isNull())
-              .select("split", "line_no", "path", "sentence", infer(F.col("audio.samples")).alias("logits"))
-              .withColumn("vocab_name", F.lit(vocab_name)).join(F.broadcast(info), "vocab_name"))
+    scored = with_vocabulary(
+        decoded.where(F.col("audio.error_code").isNull())
+        .select("split", "line_no", "path", "sentence", infer(F.col("audio.samples")).alias("logits")), info)
     return scored.select("split", "line_no", "path", F.col("sentence").alias("label"),
                          ctc_decode(argmax_ids(F.col("logits")), F.col("tokens"), F.col("pad_id")).alias("hypothesis"))
 

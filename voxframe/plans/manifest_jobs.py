@@ -15,7 +15,7 @@ from voxframe.functions.text import apply_case, encode_chars, strip_punctuation
 from voxframe.functions.text import normalize_text as normalize_expr
 from voxframe.operators import sampling
 from voxframe.operators.vocabulary import distinct_characters as distinct_chars_op
-from voxframe.operators.vocabulary import vocabulary_info
+from voxframe.operators.vocabulary import vocabulary_info, with_vocabulary
 from voxframe.sources.manifest import manifest_lines
 from voxframe.sources.tables import read_table
 
@@ -166,8 +166,8 @@ def _vocab(spark: SparkSession, data_dir: str, vocab_name: str) -> DataFrame:
 
 
 def _with_vocab(rows: DataFrame, vocab: DataFrame, vocab_name: str) -> DataFrame:
-    """Attach one vocabulary's lookups to every row: a broadcast equi-join on its name."""
-    return rows.withColumn("vocab_name", F.lit(vocab_name)).join(F.broadcast(vocab), "vocab_name")
+    """Attach one vocabulary's lookups to every row, as a scalar value (no join)."""
+    return with_vocabulary(rows, vocab)
 
 
 def encode_labels(spark: SparkSession, data_dir: str, vocab_name: str = "lower", case: str = "keep") -> DataFrame:
