@@ -14,9 +14,10 @@ def take_first(lines: DataFrame, limits: dict[str, int], order_col: str = "line_
                split_col: str = "split") -> DataFrame:
     """The ``limits[split]`` lines with the smallest ``order_col`` in each split.
 
-    Splits missing from ``limits`` contribute nothing. ``row_number() <= n``
-    plans as a per-partition group limit before the shuffle, so each task
-    ships at most ``n`` rows per split.
+    Splits missing from ``limits`` contribute nothing. The filter holds a
+    literal bound (the largest limit) beside the per-split one, so Spark
+    plans a group limit before the shuffle: each task ships at most that
+    many rows per split, and no task receives a whole split.
     """
     if not limits:
         return lines.limit(0)
@@ -24,7 +25,8 @@ def take_first(lines: DataFrame, limits: dict[str, int], order_col: str = "line_
     w = Window.partitionBy(split_col).orderBy(F.col(order_col))
     kept = lines.where(F.col(split_col).isin(list(limits)))
     ranked = kept.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") <= limit_col).drop("_rank")
+    bound = F.lit(max(limits.values()))
+    return ranked.where((F.col("_rank") <= bound) & (F.col("_rank") <= limit_col)).drop("_rank")
 
 
 def sample_rows(lines: DataFrame, n: int = 5, seed: int = DEFAULT_SEED,
@@ -49,10 +51,8 @@ def sample_with_replacement(lines: DataFrame, k: int = 5, seed: int = DEFAULT_SE
     """
     spark = lines.sparkSession
     numbered = number_within(lines.withColumn("_g", F.lit(0)), ["_g"], [order_col], name="_num")
-    total = numbered.groupBy("_g").agg(F.count(F.lit(1)).alias("_m"))
-    draws = (spark.range(k).select(F.col("id").cast("int").alias("draw"))
-             .withColumn("_h", hex_prefix_int(seeded_key(seed, F.col("draw"))))
-             .withColumn("_g", F.lit(0)))
-    targets = draws.join(total, "_g").withColumn("_num", F.pmod(F.col("_h"), F.col("_m")))
-    return (numbered.join(F.broadcast(targets.select("_g", "_num", "draw")), ["_g", "_num"])
-            .drop("_g", "_num", "_h"))
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    targets = (spark.range(k).select(F.col("id").cast("int").alias("draw"))
+               .withColumn("_num", F.pmod(hex_prefix_int(seeded_key(seed, F.col("draw"))), total)))
+    return (numbered.join(F.broadcast(targets), "_num")
+            .drop("_g", "_num"))
