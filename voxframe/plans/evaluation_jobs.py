@@ -17,7 +17,7 @@ from voxframe.operators.ctc_loss import ctc_loss_udf
 from voxframe.operators.decode import mono_16k
 from voxframe.operators.latest import latest_per_key
 from voxframe.operators.sampling import take_first
-from voxframe.session import run_folder, work_dir
+from voxframe.session import run_folder, table_folder
 from voxframe.sources.publish import publish, read_current
 from voxframe.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def merge_latest_emissions(spark: SparkSession, table_dir: str, updates: DataFra
 def dedupe_emissions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """One emission per (run, path), merged into the run table; a rerun adds nothing."""
     (e,) = _tables(spark, data_dir, "emissions")
-    table_dir = table_dir or f"{work_dir(spark)}/tables/latest_emissions"
+    table_dir = table_dir or table_folder(spark, "latest_emissions", data_dir)
     return merge_latest_emissions(spark, table_dir, e).select(
         "run_id", "path", "emission_id", "emitted_at", "logits")
 
@@ -92,7 +92,7 @@ def merge_latest_transcripts(spark: SparkSession, table_dir: str, updates: DataF
 def latest_transcripts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The latest transcript per (run, path) after merging all transcripts into the keyed table."""
     (t,) = _tables(spark, data_dir, "transcripts")
-    table_dir = table_dir or f"{work_dir(spark)}/tables/latest_transcripts"
+    table_dir = table_dir or table_folder(spark, "latest_transcripts", data_dir)
     merged = merge_latest_transcripts(spark, table_dir, t)
     return merged.select("run_id", "path", "transcript_id", "hypothesis", "decoded_at",
                          F.size("seen_ids").cast("long").alias("versions"))

@@ -20,7 +20,7 @@ from voxframe.operators.ordering import number_within
 from voxframe.operators.sampling import sample_rows, take_first
 from voxframe.operators.vocabulary import (fit_vocabulary, fitted_vocabulary_info, vocabulary_info,
                                            with_vocabulary)
-from voxframe.session import checkpoint_dir, run_folder, work_dir
+from voxframe.session import checkpoint_dir, run_folder, table_folder
 from voxframe.sources import vocabulary as vocab_io
 from voxframe.sources.publish import publish, read_current
 from voxframe.sources.tables import read_table
@@ -113,7 +113,7 @@ def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = N
     written (lineage is kept, so a lost executor recomputes its share).
     Returns the published examples.
     """
-    out_dir = out_dir or f"{work_dir(spark)}/prepared_examples"
+    out_dir = out_dir or table_folder(spark, "prepared_examples", data_dir)
     decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, None)
     vocabulary = vocabulary.cache()
     decoded = decoded.persist(StorageLevel.DISK_ONLY)
@@ -135,7 +135,7 @@ def _stamp() -> str:
 
 def write_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish prepared examples as a split-partitioned table and read them back."""
-    out_dir = out_dir or f"{work_dir(spark)}/examples_table"
+    out_dir = out_dir or table_folder(spark, "examples_table", data_dir)
     examples, _, _ = prepared_examples(spark, data_dir)
     publish(examples.select("split", "line_no", "input_values", "labels"), out_dir, partition_by=["split"])
     return read_current(spark, out_dir).select("split", "line_no", "input_values", "labels")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,3 +74,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The standing folder of a table a job keeps for one corpus folder.
+
+    Keyed tables (merged, upserted or republished on every run) live under
+    the work folder, one per source: reruns over the same corpus meet their
+    earlier state, and different corpora never mix.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_dir(spark)}/tables/{name}/{source}"
