@@ -4,7 +4,8 @@ import math
 import duckdb
 import pytest
 
-from voxframe.plans import audio_jobs, clip_jobs, evaluation_jobs, manifest_jobs, vocabulary_jobs
+from voxframe.plans import (audio_jobs, cache_jobs, clip_jobs, evaluation_jobs, manifest_jobs,
+                            vocabulary_jobs)
 from voxframe.plans.reference_sql import reference_sql
 
 TABLES = ["utterances", "clips", "converted_clips", "emissions", "transcripts", "model_runs", "model_tokens"]
@@ -46,6 +47,14 @@ JOBS = {
     "read_vocabulary": vocabulary_jobs.read_vocabulary,
     "read_clips": audio_jobs.read_clips,
     "attach_clips": clip_jobs.attach_clips,
+    "needs_resample": audio_jobs.needs_resample,
+    "clip_format_census": audio_jobs.clip_format_census,
+    "probe_clips": clip_jobs.probe_clips,
+    "failed_clips": clip_jobs.failed_clips,
+    "duration_by_split": clip_jobs.duration_by_split,
+    "pending_clips": cache_jobs.pending_clips,
+    "cache_integrity": cache_jobs.cache_integrity,
+    "corpus_counts": cache_jobs.corpus_counts,
 }
 
 
