@@ -4,8 +4,9 @@ import math
 import duckdb
 import pytest
 
-from voxframe.plans import (audio_jobs, cache_jobs, clip_jobs, evaluation_jobs, manifest_jobs,
+from voxframe.plans import (audio_jobs, cache_jobs, clip_jobs, evaluation_jobs, example_jobs, manifest_jobs,
                             vocabulary_jobs)
+from voxframe.streaming import jobs as streaming_jobs
 from voxframe.plans.reference_sql import reference_sql
 
 TABLES = ["utterances", "clips", "converted_clips", "emissions", "transcripts", "model_runs", "model_tokens"]
@@ -64,6 +65,16 @@ JOBS = {
     "drop_failed_clips": clip_jobs.drop_failed_clips,
     "select_examples": clip_jobs.select_examples,
     "keep_failed_as_null": clip_jobs.keep_failed_as_null,
+    "assign_batches": example_jobs.assign_batches,
+    "epoch_batch_plan": example_jobs.epoch_batch_plan,
+    "group_by_length": example_jobs.group_by_length,
+    "padding_savings": example_jobs.padding_savings,
+    "pad_labels": example_jobs.pad_labels,
+    "unmask_labels": manifest_jobs.unmask_labels,
+    "evaluate_checkpoint": evaluation_jobs.evaluate_checkpoint,
+    "stream_clip_audit": streaming_jobs.stream_clip_audit,
+    "stream_latest_transcripts": streaming_jobs.stream_latest_transcripts,
+    "stream_wer_by_run": streaming_jobs.stream_wer_by_run,
 }
 
 
