@@ -91,3 +91,18 @@ def test_draws_with_replacement_match_brute_force(spark):
     for d in range(7):
         h = int(hashlib.md5(f"3:{d}".encode()).hexdigest()[:15], 16)
         assert got[d] == ordered[h % len(ordered)]
+
+
+def test_numbering_with_carried_columns_is_exact(spark):
+    # Many small input partitions make range bounds come from a sample; columns
+    # carried beside the keys must not change which partition a row lands in.
+    rows = (spark.range(0, 6000, 1, 13)
+            .select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7919 % 6007).alias("k"),
+                    F.rand(3).alias("payload"), F.lit("x").alias("label")))
+    numbered = number_within(rows, ["g"], ["k"], name="i").collect()
+    by_group = {}
+    for r in numbered:
+        by_group.setdefault(r["g"], []).append((r["k"], r["i"]))
+    for pairs in by_group.values():
+        pairs.sort()
+        assert [i for _, i in pairs] == list(range(len(pairs)))

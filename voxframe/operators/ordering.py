@@ -5,7 +5,9 @@ task, which fails when a group (a split, an epoch) is most of the corpus.
 Here rows are range-partitioned on ``(group, order)``, numbered locally in
 each partition, and shifted by the counts of the earlier partitions. The
 offset table has at most one row per (partition, group) pair, so it is
-bounded by the partition count plus the group count and is broadcast.
+bounded by the partition count plus the group count and is broadcast. The
+range-partitioned rows are checkpointed once, so both passes over them see
+the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxframe.session import checkpoint_dir
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -29,10 +33,15 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keys = [F.col(g) for g in group_cols] + orders
+    # The tagged rows are checkpointed: the counts and the numbering below
+    # must see the same range partitioning, and two separately planned
+    # range shuffles may sample different partition bounds.
+    checkpoint_dir(spark)
     tagged = (df.repartitionByRange(num_partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
     # Rows of one group inside a partition are contiguous, so the local
     # position is the distance from the group's first id in that partition.
     counts = (tagged.groupBy("_part", *group_cols)
