@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxframe.llm import (decontamination, language_id, quality_rules, sharding, simhash, source_mixing)
+from voxframe.llm import (decontamination, language_id, line_dedup, quality_rules, repeated_bytes, sharding, simhash,
+                           source_mixing, toxicity, warc_bundles)
 from voxframe.llm.text import text_key, word_count
 from voxframe.sources.tables import read_table
 
@@ -59,3 +60,31 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return simhash.near_duplicate_groups(docs, ["doc_id"]).select(
         "doc_id", simhash.hexadecimal(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once each 100-byte string seen before is cut."""
+    cut = repeated_bytes.remove_repeats(read_table(spark, data_dir, "documents"), finish=repeated_bytes.sha256)
+    return cut.withColumnRenamed("kept", "kept_sha256")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one already has."""
+    return line_dedup.drop_repeated_blocks(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written to WARC archives and read back."""
+    index = warc_bundles.write_archives(read_table(spark, data_dir, "pages"))
+    return warc_bundles.read_archives(index)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    marked = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    model = toxicity.learn(docs.select("doc_id", "text").join(marked, "doc_id"))
+    scored = toxicity.with_toxicity(docs, model, ["doc_id", held_out(F.col("doc_id")).alias("held_out")])
+    first = ["doc_id", "held_out", "score"]
+    return scored.select(*first, (F.col("score") >= 0.3).cast("int").alias("predicted"),
+                         *[c for c in scored.columns if c not in first])
