@@ -39,7 +39,3 @@ def normalize_waveform(samples: Column) -> Column:
         return let(stats(xs), with_mean)
 
     return F.when(samples.isNull(), F.lit(None).cast("array<float>")).otherwise(let(samples, scale))
-
-
-def duration_seconds(frames: Column, rate: Column) -> Column:
-    return (frames.cast("double") / rate.cast("double"))

@@ -56,9 +56,9 @@ def _float_lists(chunks: list[np.ndarray | None]) -> pa.Array:
 
 
 def decode_one(data: bytes | None, scale: str, mono: bool, target_rate: int | None,
-               method: str, normalize: bool, with_samples: bool):
+               method: str, normalize: bool, with_samples: bool, parse: Callable = wav.parse_wav):
     """Decode one clip; returns (samples, rate, src_rate, ch, src_ch, frames, n, err)."""
-    parsed = wav.parse_wav(data)
+    parsed = parse(data)
     if parsed.error is not None:
         return (None, None, None, None, None, None, None, parsed.error)
     pcm, rate, channels = parsed.pcm, parsed.rate, parsed.channels
@@ -89,11 +89,11 @@ def decode_one(data: bytes | None, scale: str, mono: bool, target_rate: int | No
 
 @lru_cache(maxsize=None)
 def _decoder_udf(scale: str, mono: bool, target_rate: int | None, method: str,
-                 normalize: bool, with_samples: bool):
+                 normalize: bool, with_samples: bool, parse: Callable):
     return_type = AUDIO_TYPE if with_samples else INFO_TYPE
 
     def decode_batch(content: pa.Array) -> pa.Array:
-        rows = [decode_one(v, scale, mono, target_rate, method, normalize, with_samples)
+        rows = [decode_one(v, scale, mono, target_rate, method, normalize, with_samples, parse)
                 for v in content.to_pylist()]
         cols = list(zip(*rows)) if rows else [()] * 8
         arrays = []
@@ -118,9 +118,14 @@ def _decoder_udf(scale: str, mono: bool, target_rate: int | None, method: str,
 
 def audio_decoder(scale: str = "unit", mono: bool = False, target_rate: int | None = None,
                   method: str = "linear", normalize: bool = False,
-                  with_samples: bool = True) -> Callable[[Column | str], Column]:
+                  with_samples: bool = True,
+                  parse: Callable[[bytes | None], wav.WavParseResult] = wav.parse_wav,
+                  ) -> Callable[[Column | str], Column]:
     """A ``Column -> Column`` that decodes clip bytes into an audio struct.
 
+    ``parse`` turns a clip's bytes into 16-bit samples, rate and channels, or
+    an error code. The default reads PCM WAV; pass your own for other formats.
+
     ``scale``: ``unit`` divides 16-bit values by 32768, ``pcm`` keeps them.
     ``mono`` averages stereo pairs; ``target_rate`` resamples (``linear`` or
     ``sinc``); ``normalize`` scales each clip to zero mean, unit variance.
@@ -136,7 +141,7 @@ def audio_decoder(scale: str = "unit", mono: bool = False, target_rate: int | No
         raise ValueError("scale must be 'unit' or 'pcm'")
     if method not in ("linear", "sinc"):
         raise ValueError("method must be 'linear' or 'sinc'")
-    udf = _decoder_udf(scale, mono, target_rate, method, normalize, with_samples)
+    udf = _decoder_udf(scale, mono, target_rate, method, normalize, with_samples, parse)
 
     def apply(content: Column | str) -> Column:
         return udf(F.col(content) if isinstance(content, str) else content)
@@ -145,18 +150,18 @@ def audio_decoder(scale: str = "unit", mono: bool = False, target_rate: int | No
 
 
 def mono_16k(scale: str = "unit", normalize: bool = False, method: str = "linear",
-             with_samples: bool = True) -> Callable[[Column | str], Column]:
+             with_samples: bool = True, parse: Callable = wav.parse_wav) -> Callable[[Column | str], Column]:
     """The decoder every recogniser input goes through: mono, 16 kHz."""
     return audio_decoder(scale=scale, mono=True, target_rate=TARGET_RATE, method=method,
-                         normalize=normalize, with_samples=with_samples)
+                         normalize=normalize, with_samples=with_samples, parse=parse)
 
 
 @lru_cache(maxsize=None)
-def _transcoder_udf(target_rate: int, method: str):
+def _transcoder_udf(target_rate: int, method: str, parse: Callable):
     def transcode_batch(content: pa.Array) -> pa.Array:
         out = []
         for data in content.to_pylist():
-            parsed = wav.parse_wav(data)
+            parsed = parse(data)
             if parsed.error is not None:
                 out.append(None)
                 continue
@@ -167,10 +172,11 @@ def _transcoder_udf(target_rate: int, method: str):
     return F.arrow_udf(transcode_batch, T.BinaryType()).asNondeterministic()
 
 
-def wav_transcoder(target_rate: int = TARGET_RATE, method: str = "linear") -> Callable[[Column], Column]:
+def wav_transcoder(target_rate: int = TARGET_RATE, method: str = "linear",
+                   parse: Callable = wav.parse_wav) -> Callable[[Column], Column]:
     """``Column -> Column``: clip bytes to a 16-bit PCM WAV at ``target_rate``, channels kept.
 
     Values are rounded to the nearest integer and clipped to 16 bits. Clips
     that do not decode give null.
     """
-    return _transcoder_udf(target_rate, method)
+    return _transcoder_udf(target_rate, method, parse)

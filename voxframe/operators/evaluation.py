@@ -29,11 +29,6 @@ def run_vocabularies(model_runs: DataFrame, model_tokens: DataFrame) -> DataFram
             .select("run_id", "split", "vocab_name", *VOCAB_FIELDS))
 
 
-def text_runs(model_runs: DataFrame) -> DataFrame:
-    """Runs that deliver text rather than frame scores."""
-    return model_runs.where(F.col("vocab_name").isNull()).select("run_id")
-
-
 def line_references(utterances: DataFrame, splits: list[str] | None = None,
                     by_split: bool = True) -> DataFrame:
     """One row per (split, path) -- or per path -- from its lowest line.

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from voxframe.session import checkpoint_dir
 
-_LOCAL_MASK = (1 << 33) - 1
-
 
 def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
                   name: str = "number", num_partitions: int | None = None) -> DataFrame:
@@ -52,7 +50,3 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
                            ["_part", *group_cols])
     return (numbered.withColumn(name, (F.col("_offset") + (F.col("_mid") - F.col("_first"))).cast("long"))
             .drop("_part", "_mid", "_offset", "_first"))
-
-
-def group_sizes(df: DataFrame, group_cols: list[str], name: str = "group_size") -> DataFrame:
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))

@@ -50,9 +50,10 @@ def sample_with_replacement(lines: DataFrame, k: int = 5, seed: int = DEFAULT_SE
     the line number. A line may be drawn more than once.
     """
     spark = lines.sparkSession
-    numbered = number_within(lines.withColumn("_g", F.lit(0)), ["_g"], [order_col], name="_num")
-    total = lines.agg(F.count(F.lit(1))).scalar()
+    # Only the order column is sorted and numbered; the drawn lines are fetched by it.
+    numbered = number_within(lines.select(order_col, F.lit(0).alias("_g")), ["_g"], [order_col], name="_num")
+    total = F.nullif(lines.agg(F.count(F.lit(1))).scalar(), F.lit(0))
     targets = (spark.range(k).select(F.col("id").cast("int").alias("draw"))
                .withColumn("_num", F.pmod(hex_prefix_int(seeded_key(seed, F.col("draw"))), total)))
-    return (numbered.join(F.broadcast(targets), "_num")
-            .drop("_g", "_num"))
+    drawn = numbered.join(F.broadcast(targets), "_num").drop("_g", "_num")
+    return lines.join(F.broadcast(drawn), order_col)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.config import CLIP_ROOT, TARGET_RATE
-from voxframe.functions.audio import downmix, normalize_waveform as normalize_expr
+from voxframe.functions.audio import normalize_waveform as normalize_expr
 from voxframe.functions.paths import relative_to_root
+from voxframe.operators import wav
 from voxframe.operators.decode import audio_decoder
 from voxframe.sources.tables import read_table
 
@@ -17,27 +20,26 @@ def _decoded(spark: SparkSession, data_dir: str, **decoder_args) -> DataFrame:
     return clips.select("path", audio_decoder(**decoder_args)(F.col("content")).alias("audio"))
 
 
-def decode_audio_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_audio_unit(spark: SparkSession, data_dir: str, parse: Callable = wav.parse_wav) -> DataFrame:
     """Every clip decoded to interleaved floats in [-1, 1] at its own rate.
 
     A clip that cannot be used gets null samples and an ``error_code``
     (``empty_file``, ``truncated``, ``undecodable``); it never stops the job.
     """
-    d = _decoded(spark, data_dir, scale="unit")
+    d = _decoded(spark, data_dir, scale="unit", parse=parse)
     return d.select("path", "audio.samples", "audio.sampling_rate", "audio.channels", "audio.error_code")
 
 
-def decode_audio_pcm(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_audio_pcm(spark: SparkSession, data_dir: str, parse: Callable = wav.parse_wav) -> DataFrame:
     """Every clip decoded to its signed 16-bit values as floats, not rescaled."""
-    d = _decoded(spark, data_dir, scale="pcm")
+    d = _decoded(spark, data_dir, scale="pcm", parse=parse)
     return d.select("path", "audio.samples", "audio.sampling_rate", "audio.channels", "audio.error_code")
 
 
 def downmix_mono(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded PCM-scale clips with stereo pairs averaged (a Spark array expression)."""
-    d = decode_audio_pcm(spark, data_dir).where(F.col("error_code").isNull())
-    return d.select("path", downmix(F.col("samples"), F.col("channels")).alias("samples"),
-                    F.lit(1).alias("channels"))
+    """Decoded PCM-scale clips with stereo pairs averaged."""
+    d = _decoded(spark, data_dir, scale="pcm", mono=True).where(F.col("audio.error_code").isNull())
+    return d.select("path", "audio.samples", F.lit(1).alias("channels"))
 
 
 def resample_clips(spark: SparkSession, data_dir: str, method: str = "linear") -> DataFrame:
@@ -54,7 +56,7 @@ def sinc_resample_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_waveform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """16 kHz mono clips scaled to zero mean and unit variance, per clip (Spark expression)."""
+    """16 kHz mono clips scaled to zero mean and unit variance, per clip."""
     r = resample_clips(spark, data_dir)
     return r.select("path", normalize_expr(F.col("samples")).alias("input_values"))
 

@@ -226,16 +226,19 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str, run_id: int | None =
         ev.reference_text(F.col("sentence"), F.col("upper"), F.col("token_ids"), F.col("unk_text")).alias("reference"),
         F.coalesce(F.col("hypothesis"), F.lit("")).alias("hypothesis"))
     scored = ev.wer_by(ev.score_pairs(paired), ["run_id"], [F.count(F.lit(1)).alias("lines")])
+    # The run has its row also when no taken line survives.
+    scored = runs.select("run_id").join(scored, "run_id", "left").na.fill(0, ["lines", "errors", "ref_words"])
     dropped = probed.agg(F.count(F.when(F.col("audio.error_code").isNotNull(), 1)).alias("dropped"))
     return (scored.withColumn("dropped", dropped.scalar())
             .select("run_id", "lines", "dropped", "errors", "ref_words", "wer"))
 
 
-def _latest_full_emissions(spark, data_dir):
+def _latest_emissions(spark, data_dir, value):
+    """Each run's latest message per path with its labels; only ``value`` of the scores is carried along."""
     u, e, runs_t, tokens = _tables(spark, data_dir, "utterances", "emissions", "model_runs", "model_tokens")
     runs = ev.run_vocabularies(runs_t, tokens)
     refs = ev.line_references(u).join(F.broadcast(runs.select("run_id", "split")), "split")
-    latest = latest_per_key(e.select("run_id", "path", "emission_id", "emitted_at", "logits"),
+    latest = latest_per_key(e.select("run_id", "path", "emission_id", "emitted_at", value),
                             ["run_id", "path"], ["emitted_at", "emission_id"])
     pairs = refs.join(latest, ["run_id", "path"])
     return ev.with_labels(pairs, runs)
@@ -243,21 +246,26 @@ def _latest_full_emissions(spark, data_dir):
 
 def evaluation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CTC loss per label token of each run, as a trainer reports it, and infeasible counts."""
-    p = _latest_full_emissions(spark, data_dir)
+    p = _latest_emissions(spark, data_dir, F.col("logits"))
     usable = p.where(F.col("logits").isNotNull() & (F.size("logits") > 0) & (F.size("labels") > 0))
     scored = usable.withColumn("loss", ctc_loss_udf(F.col("logits"), F.col("labels"), F.col("pad_id")))
     finite = F.col("loss") < float("inf")
-    return scored.groupBy("run_id").agg(
+    per_run = scored.groupBy("run_id").agg(
         F.count(F.when(finite, 1)).alias("scored"),
         F.count(F.when(~finite, 1)).alias("infeasible"),
         F.avg(F.when(finite, F.col("loss") / F.size("labels"))).alias("mean_loss"))
+    # A run without a usable pair still has its row.
+    runs = read_table(spark, data_dir, "model_runs").where(F.col("vocab_name").isNotNull()).select("run_id").distinct()
+    return runs.join(per_run, "run_id", "left").na.fill(0, ["scored", "infeasible"])
 
 
 def ctc_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose frame count is below what CTC needs for the label."""
-    p = _latest_full_emissions(spark, data_dir).where(F.col("logits").isNotNull())
+    # Frames are counted before anything is shuffled: the scores themselves are not needed.
+    frames = F.when(F.col("logits").isNotNull(), F.size("logits")).cast("int").alias("frames")
+    p = _latest_emissions(spark, data_dir, frames).where(F.col("frames").isNotNull())
     repeats = let(F.col("labels"), lambda xs: F.size(F.filter(xs, lambda x, i: (i > 0) & (x == F.get(xs, i - 1)))))
-    out = p.select("run_id", "path", F.size("logits").cast("int").alias("frames"),
+    out = p.select("run_id", "path", "frames",
                    F.size("labels").cast("int").alias("label_length"),
                    (F.size("labels") + repeats).cast("int").alias("need"))
     return out.where(F.col("frames") < F.col("need"))

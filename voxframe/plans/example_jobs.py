@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import time
-import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxframe.config import CLIP_ROOT, DEFAULT_SEED, INPUT_PAD, LABEL_IGNORE
 from voxframe.functions.ctc import argmax_ids, ctc_decode
 from voxframe.functions.text import encode_chars
-from voxframe.operators import batching
+from voxframe.operators import batching, wav
 from voxframe.operators import clips as clip_ops
 from voxframe.operators.decode import mono_16k
 from voxframe.operators.inference import band_energy_factory, logits_column
@@ -40,14 +38,14 @@ def _lines(spark, data_dir, splits, limits):
     return kept.unionByName(u.where(F.col("split").isin(free))) if free else kept
 
 
-def _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary):
+def _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary, **decoding):
     """Train and test lines joined to their normalised 16 kHz waveform, and the vocabulary."""
     lines = _lines(spark, data_dir, ("train", "test"), {"train": max_train, "test": max_test})
     clips = read_table(spark, data_dir, "clips")
     if vocabulary is None:
         vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
     only_needed = max_train is not None or max_test is not None
-    decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True), clip_root,
+    decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True, **decoding), clip_root,
                                         only_needed=only_needed)
     return decoded, vocabulary
 
@@ -104,35 +102,30 @@ def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_R
 
 def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      max_train: int | None = None, max_test: int | None = None,
-                     clip_root: str = CLIP_ROOT) -> DataFrame:
+                     clip_root: str = CLIP_ROOT, parse: Callable = wav.parse_wav) -> DataFrame:
     """Prepare examples and publish them, partitioned by split, with vocabulary and rejects.
 
-    ``out_dir`` holds ``examples/`` and ``rejected/`` (atomically replaced
-    on every run) and the vocabulary files. Each clip is decoded once: the
-    decoded lines are persisted on executor disks while both tables are
-    written (lineage is kept, so a lost executor recomputes its share).
-    Returns the published examples.
+    ``out_dir`` holds ``examples/`` and ``rejected/``, atomically replaced on
+    every run. The vocabulary files lie in the same version folder as the
+    examples they belong to, under ``_vocabulary``. Waveforms are written as
+    they are decoded; rejects come from a pass over the clips' headers.
+    ``parse`` decodes formats other than WAV. Returns the published examples.
     """
     out_dir = out_dir or table_folder(spark, "prepared_examples", data_dir)
-    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, None)
-    vocabulary = vocabulary.cache()
-    decoded = decoded.persist(StorageLevel.DISK_ONLY)
-    try:
-        examples, rejected = _split_outcomes(decoded, vocabulary)
-        vocab_io.write_vocabulary(vocabulary, f"{out_dir}/vocabulary/{_stamp()}",
-                                  settings=vocab_io.settings_json("[UNK]", "[PAD]"))
-        publish(examples, f"{out_dir}/examples", partition_by=["split"])
-        publish(rejected, f"{out_dir}/rejected")
-    finally:
-        decoded.unpersist()
-        vocabulary.unpersist()
+    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, None, parse=parse)
+    checkpoint_dir(spark)
+    vocabulary = vocabulary.checkpoint()
+    examples, _ = _split_outcomes(decoded, vocabulary)
+    publish(examples, f"{out_dir}/examples", partition_by=["split"],
+            beside=lambda folder: vocab_io.write_vocabulary(vocabulary, f"{folder}/_vocabulary",
+                                                            settings=vocab_io.settings_json("[UNK]", "[PAD]")))
+    headers, _ = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary, parse=parse,
+                                with_samples=False)
+    publish(headers.where(F.col("audio.error_code").isNotNull())
+            .select("split", "line_no", "path", F.col("audio.error_code").alias("reason")), f"{out_dir}/rejected")
     return read_current(spark, f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
 
 
-def _stamp() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def write_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish prepared examples as a split-partitioned table and read them back."""
     out_dir = out_dir or table_folder(spark, "examples_table", data_dir)

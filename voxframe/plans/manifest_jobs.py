@@ -16,7 +16,9 @@ from voxframe.functions.text import normalize_text as normalize_expr
 from voxframe.operators import sampling
 from voxframe.operators.vocabulary import distinct_characters as distinct_chars_op
 from voxframe.operators.vocabulary import vocabulary_info, with_vocabulary
+from voxframe.session import table_folder
 from voxframe.sources.manifest import manifest_lines
+from voxframe.sources.publish import publish, read_current
 from voxframe.sources.tables import read_table
 
 
@@ -61,8 +63,7 @@ def sample_with_replacement(spark: SparkSession, data_dir: str, k: int = 5, seed
         "draw", "split", "line_no", "path", "sentence")
 
 
-def validate_manifest(spark: SparkSession, data_dir: str, accepted_dir: str | None = None,
-                      quarantine_dir: str | None = None) -> DataFrame:
+def validate_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each line accepted or quarantined with the first reason that applies.
 
     Reasons, in order: ``null_sentence``, ``blank_sentence``, ``no_letters``,
@@ -70,8 +71,11 @@ def validate_manifest(spark: SparkSession, data_dir: str, accepted_dir: str | No
     ``conflicting_label`` (same path earlier, in any split, with another
     sentence). Earlier-line facts are grouped aggregates joined back, so a
     path listed many times never lands whole in one window task.
+
+    The lines are written once with all their columns, accepted and
+    quarantined ones in folders of their own, replacing the last run's.
     """
-    u = read_table(spark, data_dir, "utterances").select("split", "line_no", "path", "sentence")
+    u = read_table(spark, data_dir, "utterances")
     same = (u.groupBy("split", "path", "sentence").agg(F.min("line_no").alias("_first_same")))
     per_sentence = u.groupBy("path", "sentence").agg(F.min("line_no").alias("_m"))
     best = per_sentence.groupBy("path").agg(F.min(F.struct("_m", "sentence")).alias("_b1"))
@@ -87,15 +91,10 @@ def validate_manifest(spark: SparkSession, data_dir: str, accepted_dir: str | No
               .when(~strip_punctuation(s).rlike(r"\p{L}"), "no_letters")
               .when(F.col("_first_same") < F.col("line_no"), "repeated_line")
               .when(other_first < F.col("line_no"), "conflicting_label"))
-    out = checked.select("split", "line_no", "path", reason.isNull().alias("accepted"), reason.alias("reason"))
-    if accepted_dir or quarantine_dir:
-        out = out.cache()
-        full = u.join(out, ["split", "line_no", "path"])
-        if accepted_dir:
-            full.where("accepted").drop("accepted", "reason").write.mode("errorifexists").parquet(accepted_dir)
-        if quarantine_dir:
-            full.where(~F.col("accepted")).drop("accepted").write.mode("errorifexists").parquet(quarantine_dir)
-    return out
+    judged = checked.select(*u.columns, reason.isNull().alias("accepted"), reason.alias("reason"))
+    out_dir = out_dir or table_folder(spark, "validated_manifest", data_dir)
+    publish(judged, out_dir, partition_by=["accepted"])
+    return read_current(spark, out_dir).select("split", "line_no", "path", F.col("accepted").cast("boolean"), "reason")
 
 
 def manifest_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +191,7 @@ def unmask_labels(spark: SparkSession, data_dir: str, vocab_name: str = "lower",
     """Labels padded with -100 per batch, with -100 turned back into the pad id."""
     from voxframe.operators.batching import assign_batches, pad_to_batch
     enc = encode_labels(spark, data_dir, vocab_name)
-    batches = assign_batches(enc.select("split", "line_no"), batch_size=batch_size, shuffle=False)
+    batches = assign_batches(enc.select("split", "line_no"), batch_size=batch_size)
     padded = pad_to_batch(batches, enc, "labels", LABEL_IGNORE, "int")
     v = _with_vocab(padded, _vocab(spark, data_dir, vocab_name), vocab_name)
     return v.select("split", "line_no", unmask_expr(F.col("labels"), F.col("pad_id")).alias("label_ids"))
@@ -204,16 +203,18 @@ def unknown_token_rate(spark: SparkSession, data_dir: str, case: str = "keep") -
     Characters are counted per (split, character) with a partial aggregate,
     then checked against every vocabulary's token list.
     """
-    u = read_table(spark, data_dir, "utterances").where(F.col("sentence").isNotNull()).select("split", "sentence")
-    counts = (u.select("split", F.explode(chars(apply_case(F.col("sentence"), case))).alias("ch"))
+    u = read_table(spark, data_dir, "utterances").select("split", "sentence")
+    counts = (u.where(F.col("sentence").isNotNull()).select("split", F.explode(chars(apply_case(F.col("sentence"), case))).alias("ch"))
               .where(F.col("ch") != " ")
               .groupBy("split", "ch").agg(F.count(F.lit(1)).alias("n")))
     vocabs = vocabulary_info(read_table(spark, data_dir, "model_tokens"))
     listing = vocabs.agg(F.collect_list(F.struct("vocab_name", F.map_keys("token_ids").alias("known")))).scalar()
-    per = counts.select("split", "ch", "n", F.explode(listing).alias("v"))
+    # Every pair of vocabulary and split has a row, also a split without characters.
+    per = (u.select("split").distinct().join(counts, "split", "left")
+           .select("split", "ch", "n", F.explode(listing).alias("v")))
     known = F.array_contains(F.col("v.known"), F.col("ch")) | (F.col("ch") == "|")
     return (per.groupBy(F.col("v.vocab_name").alias("vocab_name"), "split")
-            .agg(F.sum("n").cast("long").alias("characters"),
-                 F.sum(F.when(~known, F.col("n")).otherwise(0)).cast("long").alias("unknown"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("characters"),
+                 F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("long").alias("unknown"))
             .withColumn("rate", F.try_divide(F.col("unknown").cast("double"),
                                              F.nullif(F.col("characters"), F.lit(0)).cast("double"))))

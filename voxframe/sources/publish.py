@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,21 @@ def _commits(base: str) -> str:
     return f"{base.rstrip('/')}/commits"
 
 
-def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``base``; returns its folder."""
+def publish(df: DataFrame, base: str, partition_by: list[str] | None = None,
+            beside: Callable[[str], None] | None = None) -> str:
+    """Write ``df`` as the new current version of the table at ``base``; returns its folder.
+
+    ``beside`` gets the folder and may add files that belong to this version,
+    under a name starting with ``_``; it runs before the version counts.
+    """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{base.rstrip('/')}/data/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+    if beside:
+        beside(folder)
     spark = df.sparkSession
     (spark.createDataFrame([(version, folder)], "version string, folder string")
      .coalesce(1).write.mode("append").json(_commits(base)))
@@ -54,3 +62,10 @@ def read_current(spark: SparkSession, base: str, schema: str | None = None) -> D
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(folder)
+
+
+def publish_if_changed(df: DataFrame, base: str) -> None:
+    """Publish ``df`` unless the current version holds the same rows. For small reports."""
+    current = read_current(df.sparkSession, base)
+    if current is None or not (current.exceptAll(df).isEmpty() and df.exceptAll(current).isEmpty()):
+        publish(df, base)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-CORPUS_TABLES = (
-    "utterances",
-    "clips",
-    "converted_clips",
-    "emissions",
-    "transcripts",
-    "model_runs",
-    "model_tokens",
-)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``; projections and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_if_written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A table that a job appends to; empty before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)

@@ -59,9 +59,4 @@ def read_vocabulary(spark: SparkSession, out_dir: str) -> DataFrame:
     return pairs.select("token", F.col("id").cast("int"), is_special(F.col("token")).alias("is_special"))
 
 
-def read_settings(spark: SparkSession, out_dir: str) -> dict:
-    row = spark.read.text(f"{out_dir}/preprocessor.json", wholetext=True).first()
-    return json.loads(row["value"])
-
-
 SPECIAL_TOKENS = (WORD_DELIMITER, *UNK_TOKENS, *PAD_TOKENS, *BOS_EOS_TOKENS)
