@@ -117,7 +117,10 @@ def drop_repeated_blocks(df: DataFrame, id_col: str = "doc_id", text_col: str =
              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                   F.array_sort(F.collect_set("other.id")).alias("partners")))
 
-    keyed = texts.withColumn("digest", F.sha2("text", 256)).join(leaders, "digest", "left").join(found, "doc", "left")
+    # Verdicts are put together first, so that the texts are shuffled only once.
+    verdicts = (texts.select("doc", F.sha2("text", 256).alias("digest")).distinct()
+                .join(leaders, "digest").select("doc", "leader").join(found, "doc", "left"))
+    keyed = texts.join(verdicts, "doc", "left")
     nobody = F.array().cast(df.select(F.array(id_col)).schema[0].dataType)
     copy = F.coalesce(F.col("leader") != F.col("doc"), F.lit(False))
     split = F.split("text", "\n")
