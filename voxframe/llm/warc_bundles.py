@@ -214,6 +214,8 @@ def read_archives(index: DataFrame) -> DataFrame:
                         [pa.array(c, t) for c, t in zip(zip(*rows), types)],
                         names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"])
 
-    archives = index.select("archive").distinct().repartition("archive")
+    # A stated number of partitions: names are tiny, and Spark would merge them into one task.
+    n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    archives = index.select("archive").distinct().repartition(n, "archive")
     return archives.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                      "refers_to long, url string")
