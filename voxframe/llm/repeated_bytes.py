@@ -237,8 +237,8 @@ def _refine(repeat_kind: int, keep_open: bool):
     return refined
 
 
-def _sorted_buckets(rows: DataFrame) -> DataFrame:
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "sub", "doc", "at")
+def _sorted_buckets(rows: DataFrame, *deal_by: str) -> DataFrame:
+    return rows.repartition(*deal_by).sortWithinPartitions("bucket", "sub", "doc", "at")
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -265,7 +265,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = "bucket long, sub long, doc long, at long"
     folder = run_folder(spark, "repeated_bytes")
     pointers = docs.select("doc", "base", "text").where(F.octet_length("text") >= length)
-    (_sorted_buckets(pointers.mapInArrow(_pointer_rows(length, gram), columns))
+    (_sorted_buckets(pointers.mapInArrow(_pointer_rows(length, gram), columns), "bucket")
      .mapInArrow(_refine(SURROUNDED, True), "doc long, at long, kind byte").write.parquet(f"{folder}/pointers"))
     found = spark.read.parquet(f"{folder}/pointers")
 
@@ -277,7 +277,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     unsettled = per_document(found).where(F.exists("marks", lambda m: m % 4 == OPEN))
     windows = (pointers.join(unsettled, ["doc", "base"]).select("doc", "base", "text", "marks")
                .mapInArrow(_window_rows(length, gram), columns))
-    (_sorted_buckets(windows).mapInArrow(_refine(WINDOW, False), "doc long, at long, kind byte")
+    (_sorted_buckets(windows, "bucket", "sub").mapInArrow(_refine(WINDOW, False), "doc long, at long, kind byte")
      .write.parquet(f"{folder}/windows"))
     marks = found.where(F.col("kind") != OPEN).unionAll(spark.read.parquet(f"{folder}/windows"))
 
