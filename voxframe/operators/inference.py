@@ -2,12 +2,14 @@
 
 The caller supplies a *model factory*: a picklable zero-argument callable
 that returns an object with ``__call__(waveform: np.ndarray) -> np.ndarray``
-(frames x tokens scores). The factory runs once per Python worker and the
-model is reused for every row that worker sees.
+(frames x tokens scores). A factory with a ``cache_key`` runs once per Python
+worker, and the model is reused for every task and row that worker sees.
 """
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable
 
 import numpy as np
@@ -23,8 +25,6 @@ ship_by_value()
 
 LOGITS_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
 
-_MODELS: dict = {}
-
 
 def encoder_frames(n_samples: int, window: int = ENCODER_WINDOW, hop: int = ENCODER_HOP) -> int:
     """Frames a convolutional encoder emits for ``n_samples`` inputs."""
@@ -60,19 +60,6 @@ class BandEnergyModel:
         return (feats @ self.weights + self.bias).astype(np.float32)
 
 
-class OnnxModel:
-    """An exported recogniser run with ONNX Runtime (input ``[1, samples]`` float32)."""
-
-    def __init__(self, model_path: str, input_name: str | None = None):
-        import onnxruntime as ort
-        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        self.input_name = input_name or self.session.get_inputs()[0].name
-
-    def __call__(self, waveform: np.ndarray) -> np.ndarray:
-        out = self.session.run(None, {self.input_name: waveform.astype(np.float32)[None, :]})[0]
-        return np.asarray(out[0], dtype=np.float32)
-
-
 def band_energy_factory(vocab_size: int = 32, blank_id: int = 0) -> Callable[[], BandEnergyModel]:
     def factory():
         return BandEnergyModel(vocab_size=vocab_size, blank_id=blank_id)
@@ -80,18 +67,17 @@ def band_energy_factory(vocab_size: int = 32, blank_id: int = 0) -> Callable[[],
     return factory
 
 
-def onnx_factory(model_path: str, input_name: str | None = None) -> Callable[[], OnnxModel]:
-    def factory():
-        return OnnxModel(model_path, input_name)
-    factory.cache_key = ("onnx", model_path, input_name)
-    return factory
+def _loaded_models() -> dict:
+    """Models of this Python worker. They are kept outside this module, which arrives anew with each task."""
+    return vars(sys.modules.setdefault("_voxframe_models", types.ModuleType("_voxframe_models")))
 
 
 def _model(factory):
-    key = getattr(factory, "cache_key", id(factory))
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+    key = str(getattr(factory, "cache_key", id(factory)))
+    models = _loaded_models()
+    if key not in models:
+        models[key] = factory()
+    return models[key]
 
 
 def logits_column(factory) -> Callable[[Column], Column]:
