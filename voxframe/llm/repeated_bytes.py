@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,6 @@ _NO_ID = -(1 << 63)
 _AT_BITS = 40
 
 
-@lru_cache(maxsize=1)
 def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random values of the bytes, and the powers of an odd base with their inverses modulo 2**64."""
     base = 0x9E3779B97F4A7C15
@@ -77,7 +75,8 @@ class Block:
     ``high`` its bytes in the block. Windows never reach over a piece's end.
     """
 
-    def __init__(self, pieces: list[tuple[int, int, bytes, int, int]], length: int, gram: int):
+    def __init__(self, pieces: list[tuple[int, int, bytes, int, int]], length: int, gram: int,
+                 tables: tuple[np.ndarray, np.ndarray, np.ndarray]):
         self.length, self.gram, self.reach = length, gram, length - gram
         sizes = np.array([len(p[2]) for p in pieces])
         self.high = np.cumsum(sizes)
@@ -85,7 +84,7 @@ class Block:
         self.row = np.array([p[0] for p in pieces])
         self.at = np.array([p[1] for p in pieces])
         data = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
-        values, powers, self.inverse = _tables(4 * BLOCK)
+        values, powers, self.inverse = tables
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * powers[:len(data)], out=self.sums[1:])
         self.grams = np.maximum(self.identify(np.arange(len(data) - gram + 1), gram), np.uint64(1))
@@ -113,6 +112,9 @@ class Block:
 
 
 def blocks(texts: list[bytes], length: int, gram: int) -> Iterator[Block]:
+    # A block ends with the piece that fills it, so it is shorter than two full ones.
+    total = sum(len(t) for t in texts if len(t) >= length)
+    tables = _tables(min(2 * total, 2 * BLOCK) + 4 * length)
     pieces, held = [], 0
     for row, text in enumerate(texts):
         for start in range(0, len(text) - length + 1, BLOCK):
@@ -121,10 +123,10 @@ def blocks(texts: list[bytes], length: int, gram: int) -> Iterator[Block]:
             pieces.append((row, low, text[low:high], start - low, last - low))
             held += high - low
             if held >= BLOCK:
-                yield Block(pieces, length, gram)
+                yield Block(pieces, length, gram, tables)
                 pieces, held = [], 0
     if pieces:
-        yield Block(pieces, length, gram)
+        yield Block(pieces, length, gram, tables)
 
 
 def _as_bytes(column: pa.Array) -> list[bytes]:
