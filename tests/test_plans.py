@@ -53,3 +53,7 @@ def test_keyed_tables_do_not_mix_corpora(spark, sf001, odd_dir):
     assert a.count() == expected_a and b.count() == expected_b
     again = evaluation_jobs.latest_transcripts(spark, sf001)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, a.collect()))
+
+
+def test_label_padding_decodes_no_clip(spark, sf001):
+    assert not re.search(PYTHON_NODES, _plan(example_jobs.pad_labels(spark, sf001)))

@@ -31,7 +31,3 @@ NORM_EPSILON = 1e-7
 
 # Default seed for the seeded samples and shuffles.
 DEFAULT_SEED = 42
-
-# Frame layout of wav2vec2-style encoders: 400-sample receptive field, hop 320.
-ENCODER_WINDOW = 400
-ENCODER_HOP = 320

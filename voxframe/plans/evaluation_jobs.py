@@ -246,14 +246,21 @@ def _latest_emissions(spark, data_dir, value):
 
 def evaluation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CTC loss per label token of each run, as a trainer reports it, and infeasible counts."""
-    p = _latest_emissions(spark, data_dir, F.col("logits"))
-    usable = p.where(F.col("logits").isNotNull() & (F.size("logits") > 0) & (F.size("labels") > 0))
-    scored = usable.withColumn("loss", ctc_loss_udf(F.col("logits"), F.col("labels"), F.col("pad_id")))
+    # The latest message of a path is found by keys alone; scores are fetched for those messages only.
+    keys = ["run_id", "path", "emission_id", "emitted_at"]
+    latest = _latest_emissions(spark, data_dir, (F.size("logits") > 0).alias("has_frames"))
+    latest = latest.where(F.col("has_frames") & (F.size("labels") > 0)).select(*keys, "labels", "pad_id")
+    scores = read_table(spark, data_dir, "emissions").where(F.size("logits") > 0).select(*keys, "logits")
+    losses = latest.join(scores, keys).select(
+        "run_id", "path", F.size("labels").alias("n_labels"),
+        ctc_loss_udf(F.col("logits"), F.col("labels"), F.col("pad_id")).alias("loss"))
+    # A message that was delivered twice counts once.
+    scored = losses.groupBy("run_id", "path", "n_labels").agg(F.min("loss").alias("loss"))
     finite = F.col("loss") < float("inf")
     per_run = scored.groupBy("run_id").agg(
         F.count(F.when(finite, 1)).alias("scored"),
         F.count(F.when(~finite, 1)).alias("infeasible"),
-        F.avg(F.when(finite, F.col("loss") / F.size("labels"))).alias("mean_loss"))
+        F.avg(F.when(finite, F.col("loss") / F.col("n_labels"))).alias("mean_loss"))
     # A run without a usable pair still has its row.
     runs = read_table(spark, data_dir, "model_runs").where(F.col("vocab_name").isNotNull()).select("run_id").distinct()
     return runs.join(per_run, "run_id", "left").na.fill(0, ["scored", "infeasible"])

@@ -13,7 +13,7 @@ from voxframe.functions.text import encode_chars
 from voxframe.operators import batching, wav
 from voxframe.operators import clips as clip_ops
 from voxframe.operators.decode import mono_16k
-from voxframe.operators.inference import band_energy_factory, logits_column
+from voxframe.operators.inference import logits_column
 from voxframe.operators.ordering import number_within
 from voxframe.operators.sampling import sample_rows, take_first
 from voxframe.operators.vocabulary import (fit_vocabulary, fitted_vocabulary_info, vocabulary_info,
@@ -77,13 +77,15 @@ def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None
     return examples, rejected, vocabulary
 
 
-def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_ROOT) -> DataFrame:
+def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_ROOT,
+                     with_labels: bool = False) -> DataFrame:
     """``(split, line_no, n_samples, n_labels)`` of the prepared examples, without decoding samples.
 
     Batch plans need only which lines survive and how long their waveform and
     label are; both follow from the WAV header and the sentence, so the
-    waveforms are never materialised. The table is checkpointed to the
-    cluster's checkpoint folder (a few integers per line).
+    waveforms are never materialised. ``with_labels`` keeps the label ids as
+    well. The table is checkpointed to the cluster's checkpoint folder (a few
+    integers per line).
     """
     lines = _lines(spark, data_dir, ("train", "test"), None)
     clips = read_table(spark, data_dir, "clips")
@@ -93,7 +95,8 @@ def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_R
     good = with_vocabulary(probed.where(F.col("audio.error_code").isNull()), info)
     labels = encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id"))
     lengths = good.select("split", "line_no", F.col("audio.n_samples").cast("int").alias("n_samples"),
-                          F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"))
+                          F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"),
+                          *([labels.alias("labels")] if with_labels else []))
     # Batch plans read this small table several times (numbering, joins);
     # checkpointing it reads the clip files once instead of once per use.
     checkpoint_dir(spark)
@@ -151,30 +154,29 @@ def group_by_length(spark: SparkSession, data_dir: str, batch_size: int = 4, meg
     return batching.group_by_length(lengths, batch_size, mega, seed)
 
 
-def _padded(spark, data_dir, value_col, pad_value, element_type, batch_size=8, seed=DEFAULT_SEED):
-    """Examples padded per batch; each clip is fully decoded once.
+def pad_inputs(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Waveforms right-padded with 0.0 to their batch's longest, with attention masks.
 
     The plan and the batch maxima come from header-derived lengths (keys and
-    integers only); the decoded payload meets them in a single join.
+    integers only); the decoded waveforms meet them in a single join.
     """
     examples, _, _ = prepared_examples(spark, data_dir)
-    lengths = prepared_lengths(spark, data_dir).select(
-        "split", "line_no", F.col("n_samples" if value_col == "input_values" else "n_labels").alias("n"))
+    lengths = prepared_lengths(spark, data_dir).select("split", "line_no", F.col("n_samples").alias("n"))
     plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("n",))
-    return batching.pad_to_batch(plan, examples, value_col, pad_value, element_type)
-
-
-def pad_inputs(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Waveforms right-padded with 0.0 to their batch's longest, with attention masks."""
-    p = _padded(spark, data_dir, "input_values", INPUT_PAD, "float", batch_size, seed)
+    p = batching.pad_to_batch(plan, examples, "input_values", INPUT_PAD, "float")
     return p.select("split", "epoch", "batch", "pos", "input_values",
                     batching.attention_mask(F.col("n"), F.col("batch_max")).alias("attention_mask"),
                     (F.col("batch_max") - F.col("n")).cast("int").alias("n_pad"))
 
 
 def pad_labels(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Label ids right-padded with -100 (ignored by the loss) to their batch's longest."""
-    p = _padded(spark, data_dir, "labels", LABEL_IGNORE, "int", batch_size, seed)
+    """Label ids right-padded with -100 (ignored by the loss) to their batch's longest.
+
+    Only clip headers are read, to tell which lines are examples.
+    """
+    labelled = prepared_lengths(spark, data_dir, with_labels=True).withColumnRenamed("n_labels", "n")
+    plan = batching.assign_batches(labelled.select("split", "line_no", "n"), batch_size, 1, seed, carry=("n",))
+    p = batching.pad_to_batch(plan, labelled, "labels", LABEL_IGNORE, "int")
     return p.select("split", "epoch", "batch", "pos", "labels")
 
 
@@ -283,33 +285,23 @@ def prepare_subset_examples(spark: SparkSession, data_dir: str, n_train: int = 1
 
 # --- applying a model ----------------------------------------------------------------
 
-def _model_vocab(spark, data_dir, vocab_name):
-    tokens = read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name)
-    return vocabulary_info(tokens)
-
-
-def infer_logits(spark: SparkSession, data_dir: str, model_factory=None, vocab_name: str = "upper",
-                 clip_root: str = CLIP_ROOT) -> DataFrame:
+def infer_logits(spark: SparkSession, data_dir: str, model_factory: Callable, clip_root: str = CLIP_ROOT) -> DataFrame:
     """Per-frame token scores of a caller's acoustic model for every prepared waveform.
 
-    Without a factory a deterministic stand-in model over the named model
-    vocabulary is used, which tests the data path only.
+    See :mod:`voxframe.operators.inference` for what a model factory is.
     """
     examples, _, _ = prepared_examples(spark, data_dir, clip_root=clip_root)
-    if model_factory is None:
-        info = _model_vocab(spark, data_dir, vocab_name).first()
-        model_factory = band_energy_factory(info["size"], info["pad_id"])
     infer = logits_column(model_factory)
     return examples.select("split", "line_no", "path", infer(F.col("input_values")).alias("logits")).withColumn(
         "frames", F.size("logits").cast("int"))
 
 
-def transcribe_clips(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = DEFAULT_SEED,
-                     model_factory=None, vocab_name: str = "upper", clip_root: str = CLIP_ROOT) -> DataFrame:
+def transcribe_clips(spark: SparkSession, data_dir: str, model_factory: Callable, vocab_name: str = "upper",
+                     n: int | None = None, seed: int = DEFAULT_SEED, clip_root: str = CLIP_ROOT) -> DataFrame:
     """Recognised text beside the expected label, for sampled lines (``n`` per split) or all.
 
     Waveforms are prepared as for the model (16 kHz mono, normalised), scored
-    by the model and decoded greedily with its vocabulary.
+    by the model and decoded greedily with the vocabulary it was trained on.
     """
     lines = read_table(spark, data_dir, "utterances").select("split", "line_no", "path", "sentence")
     if n is not None:
@@ -317,14 +309,10 @@ def transcribe_clips(spark: SparkSession, data_dir: str, n: int | None = None, s
     clips = read_table(spark, data_dir, "clips")
     decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True), clip_root,
                                         keep_missing=False, only_needed=n is not None)
-    info = _model_vocab(spark, data_dir, vocab_name)
-    if model_factory is None:
-        row = info.first()
-        model_factory = band_energy_factory(row["size"], row["pad_id"])
+    info = vocabulary_info(read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name))
     infer = logits_column(model_factory)
     scored = with_vocabulary(
         decoded.where(F.col("audio.error_code").isNull())
         .select("split", "line_no", "path", "sentence", infer(F.col("audio.samples")).alias("logits")), info)
     return scored.select("split", "line_no", "path", F.col("sentence").alias("label"),
                          ctc_decode(argmax_ids(F.col("logits")), F.col("tokens"), F.col("pad_id")).alias("hypothesis"))
-
