@@ -1,8 +1,4 @@
-"""CTC negative log-likelihood of frame scores against label ids.
-
-The forward recursion runs in log space in NumPy, vectorised over the
-blank-extended label, once per utterance inside an Arrow UDF.
-"""
+"""CTC negative log-likelihood of frame scores against label ids."""
 
 from __future__ import annotations
 
@@ -12,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxframe.operators._shipping import ship_by_value
+from voxframe.operators.ctc_lattice import frame_matrix, lattices, log_softmax
 
 ship_by_value()
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    m = x.max(axis=1, keepdims=True)
-    z = x - m
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def ctc_nlls(logits: list[np.ndarray], labels: list[np.ndarray], blanks: list[int]) -> np.ndarray:
+    """:func:`ctc_nll` of many utterances."""
+    out = np.array([np.inf if len(y) else 0.0 for y in labels])
+    scores = [log_softmax(x.astype(np.float64)) if len(x) else x for x in logits]
+    for rows, lattice in lattices(scores, labels, blanks):
+        out[rows] = -lattice.total()
+    return out
 
 
 def ctc_nll(logits: np.ndarray, labels: np.ndarray, blank: int) -> float:
@@ -27,54 +27,18 @@ def ctc_nll(logits: np.ndarray, labels: np.ndarray, blank: int) -> float:
 
     Paths collapse repeats and then drop ``blank``. Too few frames give ``inf``.
     """
-    n_frames = logits.shape[0]
-    if n_frames == 0:
-        return float("inf") if len(labels) else 0.0
-    logp = log_softmax(logits.astype(np.float64))
-    ext = np.full(2 * len(labels) + 1, blank, dtype=np.int64)
-    ext[1::2] = labels
-    s = len(ext)
-    skip = np.zeros(s, dtype=bool)
-    if s > 2:
-        skip[2:] = (ext[2:] != blank) & (ext[2:] != ext[:-2])
-    alpha = np.full(s, -np.inf)
-    alpha[0] = logp[0, blank]
-    if s > 1:
-        alpha[1] = logp[0, ext[1]]
-    for t in range(1, n_frames):
-        prev = alpha
-        cur = prev.copy()
-        cur[1:] = np.logaddexp(cur[1:], prev[:-1])
-        if s > 2:
-            cur[2:] = np.where(skip[2:], np.logaddexp(cur[2:], prev[:-2]), cur[2:])
-        alpha = cur + logp[t, ext]
-    total = alpha[-1] if s == 1 else np.logaddexp(alpha[-1], alpha[-2])
-    return float(-total)
-
-
-def frame_matrix(logits: pa.ListArray, i: int) -> np.ndarray | None:
-    """Row ``i`` of a ``list<list<float>>`` column as a frames x tokens matrix."""
-    if not logits[i].is_valid:
-        return None
-    frames = logits[i].values
-    n = len(frames)
-    if n == 0:
-        return np.zeros((0, 0), dtype=np.float32)
-    flat = frames.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(n, len(flat) // n)
+    return float(ctc_nlls([logits], [labels], [blank])[0])
 
 
 @F.arrow_udf(T.DoubleType())
 def ctc_loss_udf(logits: pa.Array, labels: pa.Array, blank: pa.Array) -> pa.Array:
     """Per row: CTC loss, ``inf`` when infeasible, null when an input is null."""
-    out = []
-    blanks = blank.to_pylist()
-    label_rows = labels.to_pylist()
-    for i in range(len(logits)):
-        m = frame_matrix(logits, i)
-        lab = label_rows[i]
-        if m is None or lab is None or blanks[i] is None:
-            out.append(None)
-        else:
-            out.append(ctc_nll(m, np.asarray(lab, dtype=np.int64), int(blanks[i])))
+    rows = [(i, frame_matrix(logits, i), y, b)
+            for i, (y, b) in enumerate(zip(labels.to_pylist(), blank.to_pylist()))]
+    rows = [r for r in rows if all(x is not None for x in r)]
+    out = [None] * len(logits)
+    if rows:
+        at, scores, ids, blanks = zip(*rows)
+        for i, loss in zip(at, ctc_nlls(scores, [np.asarray(y, np.int64) for y in ids], blanks).tolist()):
+            out[i] = loss
     return pa.array(out, pa.float64())

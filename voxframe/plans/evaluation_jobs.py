@@ -11,12 +11,15 @@ from voxframe.functions.ctc import argmax_ids as argmax_expr
 from voxframe.functions.ctc import ctc_decode as ctc_decode_expr
 from voxframe.functions.hashing import seeded_key, unit_interval
 from voxframe.functions.text import normalize_text as normalize_expr
+from voxframe.functions.text import words
 from voxframe.operators import clips as clip_ops
 from voxframe.operators import evaluation as ev
 from voxframe.operators.ctc_loss import ctc_loss_udf
 from voxframe.operators.decode import mono_16k
 from voxframe.operators.latest import latest_per_key
 from voxframe.operators.sampling import take_first
+from voxframe.operators.word_alignment import word_pairs
+from voxframe.operators.word_times import word_times_of
 from voxframe.session import run_folder, table_folder
 from voxframe.sources.publish import publish, read_current
 from voxframe.sources.tables import read_table
@@ -244,14 +247,19 @@ def _latest_emissions(spark, data_dir, value):
     return ev.with_labels(pairs, runs)
 
 
-def evaluation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean CTC loss per label token of each run, as a trainer reports it, and infeasible counts."""
+def _label_scores(spark, data_dir):
+    """Label ids and frame scores of each run's usable latest messages; a redelivered message repeats."""
     # The latest message of a path is found by keys alone; scores are fetched for those messages only.
     keys = ["run_id", "path", "emission_id", "emitted_at"]
     latest = _latest_emissions(spark, data_dir, (F.size("logits") > 0).alias("has_frames"))
     latest = latest.where(F.col("has_frames") & (F.size("labels") > 0)).select(*keys, "labels", "pad_id")
     scores = read_table(spark, data_dir, "emissions").where(F.size("logits") > 0).select(*keys, "logits")
-    losses = latest.join(scores, keys).select(
+    return latest.join(scores, keys)
+
+
+def evaluation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CTC loss per label token of each run, as a trainer reports it, and infeasible counts."""
+    losses = _label_scores(spark, data_dir).select(
         "run_id", "path", F.size("labels").alias("n_labels"),
         ctc_loss_udf(F.col("logits"), F.col("labels"), F.col("pad_id")).alias("loss"))
     # A message that was delivered twice counts once.
@@ -266,6 +274,81 @@ def evaluation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(per_run, "run_id", "left").na.fill(0, ["scored", "infeasible"])
 
 
+def align_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last frame of every label word on a run's best frame path, with the model's confidence.
+
+    Serves to cut recordings into words and to find labels that do not fit.
+    Utterances whose frames cannot spell the label have no rows.
+    """
+    runs = ev.run_vocabularies(*_tables(spark, data_dir, "model_runs", "model_tokens"))
+    vocabulary = F.broadcast(runs.select("run_id", "delim_id", "tokens"))
+    timed = _label_scores(spark, data_dir).join(vocabulary, "run_id").select(
+        "run_id", "path", "tokens",
+        word_times_of(F.col("logits"), F.col("labels"), F.col("pad_id"), F.col("delim_id")).alias("words"))
+    each = timed.select("run_id", "path", "tokens", F.explode("words").alias("w"))
+    spelled = F.array_join(F.transform("w.ids", lambda i: F.get("tokens", i)), "")
+    return each.select("run_id", "path", "w.word_no", spelled.alias("word"), "w.first_frame", "w.last_frame",
+                        "w.confidence").dropDuplicates(["run_id", "path", "word_no"])
+
+
+def word_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run recognised which word in place of which reference word.
+
+    Equal words are counted too. Dropped words have an empty ``hyp_word``,
+    added ones an empty ``ref_word``. Utterances without a usable result are
+    left out.
+    """
+    u, e, t, runs_t, tokens = _tables(spark, data_dir, "utterances", "emissions", "transcripts", "model_runs",
+                                      "model_tokens")
+    frames = ev.emission_pairs(u, e, runs_t, tokens).where(F.col("has_logits") & (F.col("frames") > 0))
+    texts = ev.transcript_pairs(u, t, by_split=True).where(F.col("hypothesis").isNotNull())
+    pairs = frames.select("run_id", "reference", "hypothesis").unionByName(
+        texts.select("run_id", normalize_expr("reference").alias("reference"),
+                     normalize_expr("hypothesis").alias("hypothesis")))
+    aligned = pairs.select("run_id", F.explode(word_pairs(words(F.col("reference")), words(F.col("hypothesis"))))
+                           .alias("p"))
+    return aligned.groupBy("run_id", "p.ref_word", "p.hyp_word").agg(F.count(F.lit(1)).alias("times"))
+
+
+def label_mismatches(spark: SparkSession, data_dir: str, min_mismatch: float = 0.5) -> DataFrame:
+    """Manifest lines that no recogniser heard as written, with a better label where the path has one.
+
+    ``mismatch`` is the share of words that differ from the recognised text,
+    for the run that agrees most. Null sentences count as no words and are
+    never offered as the better label.
+    """
+    u, e, t, runs_t, tokens = _tables(spark, data_dir, "utterances", "emissions", "transcripts", "model_runs",
+                                      "model_tokens")
+    runs = ev.run_vocabularies(runs_t, tokens)
+    # Repeated lines of a path are judged once.
+    labels = u.groupBy("path", "sentence").agg(F.min(F.struct("line_no", "split")).alias("first"))
+    frames = (ev.latest_hypotheses(e, runs).where(F.col("has_logits") & (F.col("frames") > 0))
+              .select("run_id", "path", "hypothesis"))
+    texts = latest_per_key(t.select("run_id", "path", "transcript_id", "hypothesis", "decoded_at"),
+                           ["run_id", "path"], ["decoded_at", "transcript_id"]).where("hypothesis is not null")
+    spelled = ev.reference_text(F.col("sentence"), F.col("upper"), F.col("token_ids"), F.col("unk_text"))
+    vocabulary = F.broadcast(runs.select("run_id", "upper", "token_ids", "unk_text"))
+    columns = ["path", "sentence", "first", "reference", "hypothesis"]
+    pairs = (labels.join(frames, "path").join(vocabulary, "run_id").withColumn("reference", spelled).select(*columns)
+             .unionByName(labels.join(texts, "path").select(
+                 "path", "sentence", "first", normalize_expr("sentence").alias("reference"),
+                 normalize_expr("hypothesis").alias("hypothesis"))))
+    longer = F.greatest("ref_words", F.size(words(F.col("hypothesis"))))
+    share = F.coalesce(F.try_divide(F.col("errors").cast("double"), F.nullif(longer, F.lit(0)).cast("double")),
+                       F.lit(0.0))
+    judged = (ev.score_pairs(pairs).withColumn("share", share).groupBy("path", "sentence")
+              .agg(F.min("first").alias("first"), F.count(F.lit(1)).cast("int").alias("runs"),
+                   F.min("share").alias("mismatch")))
+    listed = F.when(F.col("sentence").isNotNull(), F.struct("mismatch", "first", "sentence"))
+    judged = judged.withColumn("best", F.min(listed).over(Window.partitionBy("path")))
+    better = F.when(F.col("best.mismatch") < F.col("mismatch"), F.col("best.sentence"))
+    wrong = judged.where(F.col("mismatch") >= min_mismatch).select(
+        F.col("path").alias("_path"), F.col("sentence").alias("_sentence"), "runs", "mismatch",
+        better.alias("better_sentence"))
+    return (u.join(wrong, (F.col("path") == F.col("_path")) & F.col("sentence").eqNullSafe(F.col("_sentence")))
+            .select("split", "line_no", "path", "sentence", "runs", "mismatch", "better_sentence"))
+
+
 def ctc_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose frame count is below what CTC needs for the label."""
     # Frames are counted before anything is shuffled: the scores themselves are not needed.

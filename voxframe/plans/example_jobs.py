@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxframe.config import CLIP_ROOT, DEFAULT_SEED, INPUT_PAD, LABEL_IGNORE
+from voxframe.functions.arrays import let
 from voxframe.functions.ctc import argmax_ids, ctc_decode
 from voxframe.functions.text import encode_chars
 from voxframe.operators import batching, wav
@@ -94,7 +95,7 @@ def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_R
     probed = clip_ops.lines_with_audio(lines, clips, mono_16k(with_samples=False), clip_root)
     good = with_vocabulary(probed.where(F.col("audio.error_code").isNull()), info)
     labels = encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id"))
-    lengths = good.select("split", "line_no", F.col("audio.n_samples").cast("int").alias("n_samples"),
+    lengths = good.select("split", "line_no", "path", F.col("audio.n_samples").cast("int").alias("n_samples"),
                           F.coalesce(F.size(labels), F.lit(0)).cast("int").alias("n_labels"),
                           *([labels.alias("labels")] if with_labels else []))
     # Batch plans read this small table several times (numbering, joins);
@@ -154,19 +155,52 @@ def group_by_length(spark: SparkSession, data_dir: str, batch_size: int = 4, meg
     return batching.group_by_length(lengths, batch_size, mega, seed)
 
 
+def _planned_audio(spark, data_dir, plan, clip_root=CLIP_ROOT):
+    """Planned lines (with ``path``) and their waveforms: the audio is joined once, by clip."""
+    return clip_ops.lines_with_audio(plan, read_table(spark, data_dir, "clips"), mono_16k(normalize=True), clip_root,
+                                     keep_missing=False)
+
+
 def pad_inputs(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Waveforms right-padded with 0.0 to their batch's longest, with attention masks.
 
     The plan and the batch maxima come from header-derived lengths (keys and
     integers only); the decoded waveforms meet them in a single join.
     """
-    examples, _, _ = prepared_examples(spark, data_dir)
-    lengths = prepared_lengths(spark, data_dir).select("split", "line_no", F.col("n_samples").alias("n"))
-    plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("n",))
-    p = batching.pad_to_batch(plan, examples, "input_values", INPUT_PAD, "float")
-    return p.select("split", "epoch", "batch", "pos", "input_values",
-                    batching.attention_mask(F.col("n"), F.col("batch_max")).alias("attention_mask"),
-                    (F.col("batch_max") - F.col("n")).cast("int").alias("n_pad"))
+    lengths = prepared_lengths(spark, data_dir).withColumnRenamed("n_samples", "n")
+    plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("n", "path"))
+    plan = plan.withColumn("batch_max", F.max("n").over(Window.partitionBy("split", "epoch", "batch")))
+    values = batching.pad_to(F.col("audio.samples"), F.col("batch_max"), INPUT_PAD, "float")
+    return _planned_audio(spark, data_dir, plan).select(
+        "split", "epoch", "batch", "pos", values.alias("input_values"),
+        batching.attention_mask(F.col("n"), F.col("batch_max")).alias("attention_mask"),
+        (F.col("batch_max") - F.col("n")).cast("int").alias("n_pad"))
+
+
+def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED,
+                     out_dir: str | None = None) -> DataFrame:
+    """One row per batch with padded waveforms and labels, written as a table for an outside trainer.
+
+    ``line_nos``, ``input_values`` and ``labels`` list the batch's examples in
+    order. Waveforms end in 0.0 and labels in -100 up to the batch's longest.
+    """
+    lengths = prepared_lengths(spark, data_dir, with_labels=True)
+    plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("path", "labels"))
+    audio = _planned_audio(spark, data_dir, plan)
+    example = F.struct("pos", "line_no", F.col("audio.samples").alias("samples"),
+                       F.coalesce("labels", F.array().cast("array<int>")).alias("labels"))
+    rows = audio.groupBy("split", "epoch", "batch").agg(F.array_sort(F.collect_list(example)).alias("rows"))
+
+    def padded(field: str, pad_value, element_type: str):
+        longest = F.array_max(F.transform("rows", lambda r: F.size(r[field])))
+        return let(longest, lambda n: F.transform(
+            "rows", lambda r: batching.pad_to(r[field], n, pad_value, element_type)))
+
+    out_dir = out_dir or table_folder(spark, "training_batches", data_dir)
+    publish(rows.select("split", "epoch", "batch", F.col("rows.line_no").alias("line_nos"),
+                        padded("samples", INPUT_PAD, "float").alias("input_values"),
+                        padded("labels", LABEL_IGNORE, "int").alias("labels")), out_dir)
+    return read_current(spark, out_dir)
 
 
 def pad_labels(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
