@@ -256,7 +256,6 @@ def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip
     clips = read_table(spark, data_dir, "clips")
     tokens = read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name)
     info = vocabulary_info(tokens)
-    ok = F.col("audio.error_code").isNull()
 
     def labelled(df):
         return with_vocabulary(df, info).withColumn(
@@ -265,23 +264,22 @@ def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip
     probed = labelled(clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", with_samples=False),
                                                 clip_root, only_needed=bool(limits)))
     checkpoint_dir(spark)
-    outcomes = probed.select("split", "line_no", "path", F.col("audio.error_code").alias("reason"),
+    outcomes = probed.select("split", "line_no", "path", "sentence", F.col("audio.error_code").alias("reason"),
                              F.col("audio.n_samples").cast("int").alias("n"),
                              F.coalesce(F.size("labels"), F.lit(0)).cast("int").alias("n_lab")).checkpoint()
     good = outcomes.where(F.col("reason").isNull())
-    numbered = number_within(good.select("split", "line_no", "n", "n_lab"), ["split"], ["line_no"], name="_i")
+    numbered = number_within(good.drop("reason"), ["split"], ["line_no"], name="_i")
     chunk = Window.partitionBy("split", "chunk")
     plan = (numbered.withColumn("chunk", F.floor(F.col("_i") / chunk_size).cast("int"))
             .withColumn("batch_max", F.max("n").over(chunk))
             .withColumn("label_max", F.max("n_lab").over(chunk)))
-    decoded = labelled(clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", normalize=True),
-                                                 clip_root, only_needed=bool(limits)))
-    examples = decoded.where(ok).select("split", "line_no", F.col("audio.samples").alias("input_values"),
-                                        "labels", "pad_id")
+    # The planned lines fetch their audio by clip, so waveforms move once at most.
+    planned = labelled(clip_ops.lines_with_audio(plan, clips, mono_16k(scale="pcm", normalize=True), clip_root,
+                                                 keep_missing=False, only_needed=bool(limits)))
     pad_value = F.col("pad_id") if label_pad is None else F.lit(label_pad)
-    out = plan.join(examples, ["split", "line_no"]).select(
+    out = planned.select(
         "split", "line_no", "chunk",
-        batching.pad_to(F.col("input_values"), F.col("batch_max"), INPUT_PAD, "float").alias("input_values"),
+        batching.pad_to(F.col("audio.samples"), F.col("batch_max"), INPUT_PAD, "float").alias("input_values"),
         F.concat(F.coalesce(F.col("labels"), F.array().cast("array<int>")),
                  F.array_repeat(pad_value.cast("int"),
                                 F.greatest(F.col("label_max") - F.col("n_lab"), F.lit(0)).cast("int"))
