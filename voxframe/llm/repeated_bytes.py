@@ -38,6 +38,8 @@ GRAM = 32
 BLOCK = 1 << 20
 
 SURROUNDED, OPEN, WINDOW = 1, 2, 3
+#: Half of a bucket number; the empty half is compressed away in a shuffle.
+_HALF = np.uint64(0xFFFFFFFF << 32)
 _NO_ID = -(1 << 63)
 _AT_BITS = 40
 
@@ -147,7 +149,7 @@ def _rows(bucket: np.ndarray, sub: np.ndarray, doc: np.ndarray, at: np.ndarray)
     same = np.concatenate(([False], (bucket[1:] == bucket[:-1]) & (sub[1:] == sub[:-1])))
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
     known = same & ((doc != doc[first]) | (at != at[first]))
-    own = _mix(doc.view(np.uint64) * np.uint64(31) + at.astype(np.uint64))
+    own = _mix(doc.view(np.uint64) * np.uint64(31) + at.astype(np.uint64)) & _HALF
     arrays = (np.where(known, own, bucket).view(np.int64), np.where(known, 0, sub).view(np.int64), doc, at)
     return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["bucket", "sub", "doc", "at"])
 
@@ -193,7 +195,8 @@ def _window_rows(length: int, gram: int):
                 start = np.flatnonzero((through == b.least) & (np.cumsum(settled[:-1]) == 0))
                 piece = b.piece_of(start)
                 row = b.row[piece]
-                found.append((b.least[start], np.maximum(b.identify(start, length), np.uint64(1)), doc[row],
+                # A window is told by 96 bits: its own identifier and half of its bucket.
+                found.append((b.least[start] & _HALF, np.maximum(b.identify(start, length), np.uint64(1)), doc[row],
                               base[row] + b.at[piece] + start - b.low[piece]))
             if found:
                 yield _rows(*map(np.concatenate, zip(*found)))
