@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.operators._shipping import ship_by_value
@@ -246,6 +246,11 @@ def _sorted_buckets(rows: DataFrame, *deal_by: str) -> DataFrame:
     return rows.repartition(*deal_by).sortWithinPartitions("bucket", "sub", "doc", "at")
 
 
+def _free_shuffle_files(spark: SparkSession) -> None:
+    """Spark deletes a finished step's shuffle files once its plan is garbage collected on the driver."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
                    gram: int = GRAM, finish: Callable[[bytes], str] | None = None) -> DataFrame:
     """Cuts each byte that lies in a ``length``-byte string which also starts earlier.
@@ -272,6 +277,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pointers = docs.select("doc", "base", "text").where(F.octet_length("text") >= length)
     (_sorted_buckets(pointers.mapInArrow(_pointer_rows(length, gram), columns), "bucket")
      .mapInArrow(_refine(SURROUNDED, True), "doc long, at long, kind byte").write.parquet(f"{folder}/pointers"))
+    _free_shuffle_files(spark)
     found = spark.read.parquet(f"{folder}/pointers")
 
     def per_document(marks: DataFrame) -> DataFrame:
@@ -284,6 +290,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                .mapInArrow(_window_rows(length, gram), columns))
     (_sorted_buckets(windows, "bucket", "sub").mapInArrow(_refine(WINDOW, False), "doc long, at long, kind byte")
      .write.parquet(f"{folder}/windows"))
+    _free_shuffle_files(spark)
     marks = found.where(F.col("kind") != OPEN).unionAll(spark.read.parquet(f"{folder}/windows"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
