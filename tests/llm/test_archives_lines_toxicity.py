@@ -69,6 +69,16 @@ def test_common_blocks_leave_the_later_document(spark):
     assert line_dedup.drop_repeated_blocks(df.limit(0)).count() == 0
 
 
+def test_long_passages_go_however_many_documents_hold_them(spark):
+    rng = random.Random(4)
+    long, halves = " ".join(line(rng) for _ in range(8)), ["first half " + "of a rule " * 5, "second half " + "of a rule " * 5]
+    own = [[line(rng) for _ in range(4)] for _ in range(60)]
+    docs = [own[i][:2] + ([long] if i < 30 else halves) + own[i][2:] for i in range(60)]
+    df = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    for r in line_dedup.drop_repeated_blocks(df).collect():
+        assert r.kept_text.split("\n") == (docs if r.doc_id in (0, 30) else own)[r.doc_id]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

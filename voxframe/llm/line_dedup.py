@@ -1,14 +1,15 @@
 """Deleting blocks of lines that an earlier document already has.
 
-Documents that share a rare line are aligned with patience diff: lines that
-occur once in either document and keep their order anchor the alignment, and
-blocks grow from them over equal neighbours. The blocks are deleted from the
-later document.
-
-Each line leads to the first document that holds it, so a document has at
-most as many partners as lines, however many copies there are. Lines that
-many documents hold in different company (menus, licences) are not rare and
-bring nobody together; they still go when they lie inside a common block.
+Documents that share a long passage or a rare line are aligned with patience
+diff: lines that occur once in either document and keep their order anchor the
+alignment, and blocks grow from them over equal neighbours. The blocks are
+deleted from the later document.
+
+A long line leads to the first document that holds it, and so does a run of
+shorter lines that is long as a whole, however many documents hold it. A
+document thus has at most a few partners for each line. Short lines that many
+documents hold in different company (menus, greetings) bring nobody together;
+they still go when they lie inside a common block.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxframe.llm.text import WORD
 from voxframe.operators._shipping import ship_by_value
 from voxframe.session import run_folder
 
-#: A line is rare when it stands between at most this many different pairs of neighbours ...
+#: Lines of at least this many characters, alone or in a run, are a passage of their own.
+LONG_CHARS = 100
+#: So is a run of this many lines, however short they are.
+RUN_LINES = 8
+#: A shorter line is rare when it stands between at most this many different pairs of neighbours ...
 RARE_PLACES = 10
 #: ... or when its places repeat this often on average: its holders are then copies of each other.
 COPIES_PER_PLACE = 2
@@ -61,6 +66,15 @@ def align(pairs: list[tuple[int, int, bool]]) -> list[int]:
     return sorted(common)
 
 
+def _run(lines: Column) -> Column:
+    """Hash of the first lines that are long together; null when they end before that."""
+    start = F.struct(F.lit(0).alias("size"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("h"))
+    run = F.aggregate(lines, start, lambda run, line: F.when(run["size"] >= LONG_CHARS, run).otherwise(
+        F.struct((run["size"] + line["size"]).alias("size"), (run["n"] + 1).alias("n"),
+                 F.xxhash64(run["h"], line["h"]).alias("h"))))
+    return F.when((run["size"] >= LONG_CHARS) | (run["n"] == RUN_LINES), run["h"])
+
+
 def drop_repeated_blocks(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``n_lines``, ``n_deleted``, ``partners`` and ``kept_text``.
 
@@ -78,25 +92,35 @@ def drop_repeated_blocks(df: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = df.select(doc.alias("doc"), F.col(text_col).alias("text"))
     leaders = texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc").alias("leader"))
     lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(WORD))
-             .select("doc", "place", F.xxhash64("line").alias("h")))
+             .select("doc", "place", F.xxhash64("line").alias("h"), F.length("line").alias("size")))
     # Copies are settled by their leader, so only leaders' lines are compared.
     lines = lines.join(leaders.where("digest is not null").select(F.col("leader").alias("doc")), "doc", "left_semi")
     order = Window.partitionBy("doc").orderBy("place")
     repeats = Window.partitionBy("doc", "h")
+    near = F.collect_list(F.struct("size", "h"))
+    after, before = near.over(order.rowsBetween(0, RUN_LINES - 1)), near.over(order.rowsBetween(1 - RUN_LINES, 0))
     (lines.distinct()
      .withColumn("between", F.xxhash64(F.lag("h").over(order), F.lit(0), F.lead("h").over(order))).withColumn("line_no", F.row_number().over(order))
+     .withColumn("after", after).withColumn("before", before).withColumn("long", F.col("size") >= LONG_CHARS)
+     .withColumn("runs", F.when(~F.col("long"), F.array_compact(F.array(_run(F.col("after")), _run(F.reverse("before"))))))
+     .drop("after", "before", "size")
      .withColumn("nth", F.row_number().over(repeats.orderBy("place")))
      .withColumn("times", F.count(F.lit(1)).over(repeats))
      .write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines")
 
-    places = lines.groupBy("h", "between").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"))
-    rare = (places.groupBy("h")
-            .agg(F.count(F.lit(1)).alias("n_places"), F.sum("n").alias("n"), F.min("first").alias("first"))
-            .where((F.col("n") > 1) & ((F.col("n_places") <= RARE_PLACES)
-                                       | (F.col("n_places") * COPIES_PER_PLACE <= F.col("n"))))
-            .select("h", "first"))
-    partners = lines.join(rare, "h").where("first < doc").select("doc", F.col("first").alias("other")).distinct()
+    places = lines.groupBy("h", "between").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"),
+                                               F.max("long").alias("long"))
+    leading = (places.groupBy("h")
+               .agg(F.count(F.lit(1)).alias("n_places"), F.sum("n").alias("n"), F.min("first").alias("first"),
+                    F.max("long").alias("long"))
+               .where((F.col("n") > 1) & (F.col("long") | (F.col("n_places") <= RARE_PLACES)
+                                          | (F.col("n_places") * COPIES_PER_PLACE <= F.col("n"))))
+               .select("h", "first"))
+    runs = lines.select("doc", F.explode("runs").alias("run"))
+    shared_runs = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    partners = (lines.join(leading, "h").select("doc", "first").unionByName(runs.join(shared_runs, "run").select("doc", "first"))
+                .where("first < doc").select("doc", F.col("first").alias("other")).distinct())
     theirs = lines.select(F.col("doc").alias("other"), "h", "nth", F.col("line_no").alias("theirs"),
                           F.col("times").alias("their_times"))
     common = (partners.join(lines, "doc").join(theirs, ["other", "h", "nth"])
