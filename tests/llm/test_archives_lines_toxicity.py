@@ -79,6 +79,30 @@ def test_long_passages_go_however_many_documents_hold_them(spark):
         assert r.kept_text.split("\n") == (docs if r.doc_id in (0, 30) else own)[r.doc_id]
 
 
+def test_passages_that_a_document_holds_twice_are_found(spark):
+    rng = random.Random(5)
+    block = [line(rng) for _ in range(5)]
+    own = [[line(rng) for _ in range(4)] for _ in range(6)]
+    docs = [own[0] + block, block + own[1] + block, own[2] + block,                 # twice in the later one
+            [block[2], *own[3], *block], [own[4][0], *block, own[4][1]]]            # a line once more further up
+    df = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_text.split("\n") for r in line_dedup.drop_repeated_blocks(df).collect()}
+    assert (got[0], got[1], got[2], got[4]) == (docs[0], own[1], own[2], own[4][:2])
+    assert got[3] == [block[2], *own[3]]
+
+
+def test_alignment_keeps_order_and_matches_equal_lines():
+    rng = random.Random(6)
+    for _ in range(2000):
+        ours, theirs = ({k: rng.randrange(6) for k in range(20) if rng.random() < 0.8} for _ in range(2))
+        found = sorted(line_dedup.align(ours, theirs).items())
+        assert all(ours[x] == theirs[y] for x, y in found)
+        assert all(a[1] < b[1] for a, b in zip(found, found[1:]))
+        assert found or not set(ours.values()) & set(theirs.values())
+    twice = [1, 2, 3]
+    assert line_dedup.align(dict(enumerate(twice)), dict(enumerate([*twice, 9, *twice]))) == {0: 0, 1: 1, 2: 2}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

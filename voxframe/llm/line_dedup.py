@@ -2,8 +2,9 @@
 
 Documents that share a long passage or a rare line are aligned with patience
 diff: lines that occur once in either document and keep their order anchor the
-alignment, and blocks grow from them over equal neighbours. The blocks are
-deleted from the later document.
+alignment, blocks grow from them over equal neighbours, and the gaps between
+blocks are aligned in turn. The blocks are deleted from the later document,
+with any further copies of their passages there.
 
 A long line leads to the first document that holds it, and so does a run of
 shorter lines that is long as a whole, however many documents hold it. A
@@ -14,7 +15,9 @@ they still go when they lie inside a common block.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -34,19 +37,12 @@ RARE_PLACES = 10
 COPIES_PER_PLACE = 2
 
 
-def align(pairs: list[tuple[int, int, bool]]) -> list[int]:
-    """Places (in the later document) of the lines in common blocks.
-
-    ``pairs`` has, for each common line, its place in the later and in the
-    earlier document and whether it may anchor. The longest run of anchors in
-    the same order stays; blocks grow from it over neighbours that match.
-    """
-    partner = {ours: theirs for ours, theirs, _ in pairs}
-    anchors = sorted((ours, theirs) for ours, theirs, anchor in pairs if anchor)
+def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest part of the pairs, sorted by their first place, whose second places rise as well."""
     tops: list[int] = []
     piles: list[int] = []
-    back = [-1] * len(anchors)
-    for k, (_, theirs) in enumerate(anchors):
+    back = [-1] * len(pairs)
+    for k, (_, theirs) in enumerate(pairs):
         pile = bisect_left(tops, theirs)
         back[k] = piles[pile - 1] if pile else -1
         if pile == len(tops):
@@ -54,16 +50,78 @@ def align(pairs: list[tuple[int, int, bool]]) -> list[int]:
             piles.append(k)
         else:
             tops[pile], piles[pile] = theirs, k
-    common: set[int] = set()
-    k = piles[-1] if piles else -1
+    out, k = [], piles[-1] if piles else -1
     while k >= 0:
-        for step in (1, -1):
-            ours, theirs = anchors[k]
-            while partner.get(ours) == theirs and (ours not in common or ours == anchors[k][0]):
-                common.add(ours)
-                ours, theirs = ours + step, theirs + step
+        out.append(pairs[k])
         k = back[k]
-    return sorted(common)
+    return out[::-1]
+
+
+def align(ours: dict[int, int], theirs: dict[int, int]) -> dict[int, int]:
+    """Places of the later document's lines in common blocks, each with its place in the earlier one.
+
+    Both arguments map places to line hashes. Lines that occur once in both
+    anchor the alignment, and blocks grow from them over equal neighbours. The
+    gaps between blocks are aligned again by what is unique inside them. Where
+    nothing is, equal lines are paired in their order.
+    """
+    found: dict[int, int] = {}
+    gaps = [(sorted(ours), sorted(theirs))]
+    while gaps:
+        a, b = gaps.pop()
+        at, their_at = defaultdict(list), defaultdict(list)
+        for k in a:
+            at[ours[k]].append(k)
+        for k in b:
+            their_at[theirs[k]].append(k)
+        common = at.keys() & their_at.keys()
+        if not common:
+            continue
+        unique = [h for h in common if len(at[h]) == len(their_at[h]) == 1]
+        anchors = _longest_rise(sorted(p for h in unique or common for p in zip(at[h], their_at[h])))
+        x_done, y_done = a[0] - 1, b[0] - 1
+        for (x, y), (x_end, y_end) in zip(anchors, [*anchors[1:], (a[-1] + 1, b[-1] + 1)]):
+            first, last = 0, 1
+            while x + first - 1 > x_done and y + first - 1 > y_done and _same(ours, x + first - 1, theirs, y + first - 1):
+                first -= 1
+            while x + last < x_end and y + last < y_end and _same(ours, x + last, theirs, y + last):
+                last += 1
+            found.update((x + k, y + k) for k in range(first, last))
+            gaps.append((_between(a, x_done, x + first), _between(b, y_done, y + first)))
+            x_done, y_done = x + last - 1, y + last - 1
+        gaps.append((_between(a, x_done, a[-1] + 1), _between(b, y_done, b[-1] + 1)))
+    return found
+
+
+def _same(ours: dict[int, int], x: int, theirs: dict[int, int], y: int) -> bool:
+    return x in ours and ours[x] == theirs.get(y)
+
+
+def _between(places: list[int], low: int, high: int) -> list[int]:
+    return places[bisect_right(places, low):bisect_left(places, high)]
+
+
+def _passages(lines: dict[int, int], sizes: dict[int, int], step: int) -> Iterator[tuple[range, tuple[int, ...]]]:
+    """Each run of neighbouring lines that is just long enough to be a passage, with its hashes."""
+    for start in lines:
+        end, size = start, 0
+        while end in lines and size < LONG_CHARS and abs(end - start) < RUN_LINES:
+            size += sizes[lines[end]]
+            end += step
+        if size >= LONG_CHARS or abs(end - start) == RUN_LINES:
+            yield range(start, end, step), tuple(lines[k] for k in range(start, end, step))
+
+
+def repeated_places(ours: dict[int, int], theirs: dict[int, int], sizes: dict[int, int]) -> list[int]:
+    """Places of the later document's lines in common blocks, and in further copies of their passages."""
+    found = align(ours, theirs)
+    out = set(found)
+    if len(found) < len(ours):
+        matched = {k: theirs[k] for k in found.values()}
+        for step in (1, -1):
+            known = {hashes for _, hashes in _passages(matched, sizes, step)}
+            out.update(k for places, hashes in _passages(ours, sizes, step) if hashes in known for k in places)
+    return sorted(out)
 
 
 def _run(lines: Column) -> Column:
@@ -96,20 +154,18 @@ def drop_repeated_blocks(df: DataFrame, id_col: str = "doc_id", text_col: str =
     # Copies are settled by their leader, so only leaders' lines are compared.
     lines = lines.join(leaders.where("digest is not null").select(F.col("leader").alias("doc")), "doc", "left_semi")
     order = Window.partitionBy("doc").orderBy("place")
-    repeats = Window.partitionBy("doc", "h")
     near = F.collect_list(F.struct("size", "h"))
     after, before = near.over(order.rowsBetween(0, RUN_LINES - 1)), near.over(order.rowsBetween(1 - RUN_LINES, 0))
     (lines.distinct()
      .withColumn("between", F.xxhash64(F.lag("h").over(order), F.lit(0), F.lead("h").over(order))).withColumn("line_no", F.row_number().over(order))
      .withColumn("after", after).withColumn("before", before).withColumn("long", F.col("size") >= LONG_CHARS)
      .withColumn("runs", F.when(~F.col("long"), F.array_compact(F.array(_run(F.col("after")), _run(F.reverse("before"))))))
-     .drop("after", "before", "size")
-     .withColumn("nth", F.row_number().over(repeats.orderBy("place")))
-     .withColumn("times", F.count(F.lit(1)).over(repeats))
+     .groupBy("doc", "h", "size", "long")
+     .agg(F.collect_list(F.struct("line_no", "place", "between", "runs")).alias("at"))
      .write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines")
 
-    places = lines.groupBy("h", "between").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"),
+    places = lines.select("doc", "h", "long", F.explode("at.between").alias("between")).groupBy("h", "between").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"),
                                                F.max("long").alias("long"))
     leading = (places.groupBy("h")
                .agg(F.count(F.lit(1)).alias("n_places"), F.sum("n").alias("n"), F.min("first").alias("first"),
@@ -117,26 +173,24 @@ def drop_repeated_blocks(df: DataFrame, id_col: str = "doc_id", text_col: str =
                .where((F.col("n") > 1) & (F.col("long") | (F.col("n_places") <= RARE_PLACES)
                                           | (F.col("n_places") * COPIES_PER_PLACE <= F.col("n"))))
                .select("h", "first"))
-    runs = lines.select("doc", F.explode("runs").alias("run"))
+    runs = lines.select("doc", F.explode(F.flatten(F.filter("at.runs", lambda r: r.isNotNull()))).alias("run"))
     shared_runs = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     partners = (lines.join(leading, "h").select("doc", "first").unionByName(runs.join(shared_runs, "run").select("doc", "first"))
                 .where("first < doc").select("doc", F.col("first").alias("other")).distinct())
-    theirs = lines.select(F.col("doc").alias("other"), "h", "nth", F.col("line_no").alias("theirs"),
-                          F.col("times").alias("their_times"))
-    common = (partners.join(lines, "doc").join(theirs, ["other", "h", "nth"])
-              .groupBy("doc", "other")
-              .agg(F.collect_list(F.struct(F.col("line_no").alias("ours"), "theirs",
-                                           ((F.col("times") == 1) & (F.col("their_times") == 1)).alias("anchor"),
-                                           "place")).alias("pairs")))
+    theirs = lines.select(F.col("doc").alias("other"), "h", F.col("at.line_no").alias("theirs"))
+    common = (partners.join(lines.select("doc", "h", "size", F.col("at.line_no").alias("ours"), F.col("at.place").alias("places")),
+                            "doc").join(theirs, ["other", "h"])
+              .groupBy("doc", "other").agg(F.collect_list(F.struct("h", "size", "ours", "places", "theirs")).alias("lines")))
 
     def blocks(column: pa.Array) -> pa.Array:
         out = []
-        for pairs in column.to_pylist():
-            place = {p["ours"]: p["place"] for p in pairs}
-            out.append([place[k] for k in align([(p["ours"], p["theirs"], p["anchor"]) for p in pairs])])
+        for lines in column.to_pylist():
+            place = {k: p for x in lines for k, p in zip(x["ours"], x["places"])}
+            ours, theirs = ({k: x["h"] for x in lines for k in x[side]} for side in ("ours", "theirs"))
+            out.append([place[k] for k in repeated_places(ours, theirs, {x["h"]: x["size"] for x in lines})])
         return pa.array(out, pa.list_(pa.int32()))
 
-    found = (common.select("doc", "other", F.arrow_udf(blocks, "array<int>").asNondeterministic()("pairs").alias("places"))
+    found = (common.select("doc", "other", F.arrow_udf(blocks, "array<int>").asNondeterministic()("lines").alias("places"))
              .where(F.size("places") > 0).groupBy("doc")
              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                   F.array_sort(F.collect_set("other.id")).alias("partners")))
