@@ -201,6 +201,23 @@ def test_leaks_are_found_also_with_other_numbers(spark):
     assert {(r.doc_id, r.item_id): r.changed_slots for r in found} == {(0, 7): 0, (1, 7): 2, (6, 8): 0}
 
 
+# The questions are invented for the test.
+def leaks(spark, docs, items):
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items, ["doc_id"]).collect()}
+
+
+def test_leaks_are_found_with_names_that_start_sentences_and_numbers_tied_to_units(spark):
+    filler = prose(random.Random(12), 60)
+    items = ["Tom has 12 apples. Tom gives 5 to Anna. How many apples does Tom have left?",
+             "A bag holds 5kg of rice and a box holds 3kg, how much rice is there in both of them?",
+             "A 5-year-old pays US$20 for the ride and a 9-year-old pays US$35, so what do they pay for both rides?"]
+    docs = [items[0].replace("Tom", "Ben"), items[1].replace("5kg", "7kg").replace("3kg", "4 kg"),
+            items[2].replace("5-", "6-").replace("$20", "$15").replace("9-", "8-").replace("$35", "$40")]
+    assert leaks(spark, [f"{filler}. {d} {filler}" for d in docs], items) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_shards_hold_every_row_once_in_random_order(spark):
     texts = ODD + [f"text {i}" for i in range(300)] + ["copy"] * 50
     df = spark.createDataFrame(rows(texts) + [(None, None, None, None, None, None)] * 5, SCHEMA)

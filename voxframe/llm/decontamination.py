@@ -27,19 +27,34 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
          "usd", "eur", "gbp", "dollars", "euros", "cents", "percent", "meters", "metres", "miles", "feet", "inches",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "grams", "kilograms", "pounds", "liters")
 
+#: Words that start sentences without being names. Any other capitalised word may be one.
+OPENERS = ("A", "After", "All", "An", "And", "Are", "As", "At", "Before", "But", "By", "Calculate", "Can", "Compute", "Did",
+           "Do", "Does", "During", "Each", "Every", "Find", "For", "From", "Given", "Has", "Have", "He", "Her", "His", "How",
+           "If", "In", "Is", "It", "Its", "Let", "No", "Now", "Of", "On", "One", "Or", "She", "So", "Some", "Suppose", "That",
+           "The", "Their", "Then", "There", "These", "They", "This", "Those", "To", "Was", "We", "Were", "What", "When",
+           "Where", "Which", "While", "Who", "Whose", "Why", "With", "You", "Your")
+_NAME = f"(?<![\\p{{L}}\\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\\p{{L}}))\\p{{Lu}}\\p{{L}}*\\p{{Ll}}"
+
+#: A number with the signs that tie it to a word behind it, and the seam between a word and a number behind it.
+_TIED = ("(?<![\\p{L}\\p{N}])([0-9][0-9.,:/]*+)[^\\p{L}\\p{N}\\s]*+(?=\\p{L})"
+         "|(?<=[\\p{L}\\p{N}])(?:-(?=\\p{Sc}?[0-9])|(?=\\p{Sc}[0-9]))")
 _EDGE = "(?<![^\\s])[^\\p{L}\\p{N}\\s-]+(?=[\\p{L}\\p{N}-])" \
         "|(?<=[\\p{L}\\p{N}-])[^\\p{L}\\p{N}\\s-]+(?![^\\s])"
 
 
+def untied(text: Column) -> Column:
+    """The text with numbers as words of their own, apart from units, currencies and hyphens."""
+    return F.regexp_replace(text, _TIED, "$1 ")
+
+
 def template(text: Column) -> Column:
-    """The text in template form, lower-cased, with the same number of words.
+    """An untied text in template form, lower-cased, with the same number of words.
 
-    A name is a capitalised word that follows a lower-case word or a comma,
-    so words that merely start a sentence stay as they are.
+    What becomes a name depends on the word alone, not on the text around it,
+    so a question has the same form wherever it stands.
     """
-    named = F.regexp_replace(text, "(?<=[\\p{Ll},] )\\p{Lu}\\p{Ll}+", NAME)
-    plain = F.lower(F.regexp_replace(named, _EDGE, ""))
-    numbered = F.regexp_replace(plain, "(?<![^\\s])[0-9][0-9.,:/]*(?![^\\s])", NUMBER)
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, _NAME, NAME), _EDGE, ""))
+    numbered = F.regexp_replace(plain, "(?<![^\\s])-?[0-9][0-9.,:/]*(?![^\\s])", NUMBER)
     return F.regexp_replace(numbered, f"(?<={NUMBER}\\s)({'|'.join(UNITS)})(?![^\\s])", UNIT)
 
 
@@ -65,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     repeated rows are reported once; repeated items are reported by their ids.
     """
     items = (benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull())
-             .select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")).distinct()
+             .select(F.col(item_col).alias("item_id"), untied(F.col(item_text_col)).alias("item_text")).distinct()
              .withColumn("item_words", words(template(F.col("item_text")))))
     places = (items.select("item_id", "item_words", F.posexplode(_windows("item_words", window)).alias("item_at", "h"))
               .where(F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, F.lit(window)), _is_slot))
@@ -76,7 +91,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
         places = F.broadcast(places)
 
     key = F.struct(*id_cols).alias("doc")
-    found = (docs.where(F.col(text_col).isNotNull()).select(key, words(template(F.col(text_col))).alias("doc_words"))
+    found = (docs.where(F.col(text_col).isNotNull()).select(key, words(template(untied(F.col(text_col)))).alias("doc_words"))
              .select("doc", F.posexplode(_windows("doc_words", window)).alias("doc_at", "h"))
              .join(places, "h")
              .groupBy("doc", "item_id")
@@ -90,7 +105,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     slotted = items.withColumn("has_slots", F.exists("item_words", _is_slot))
     found = found.join(slotted, "item_id")
     plain = found.where("not has_slots").select("doc", "item_id", "window_share", F.lit(0).alias("changed_slots"))
-    texts = docs.select(key, F.col(text_col).alias("doc_text")).where("doc_text is not null")
+    texts = docs.select(key, untied(F.col(text_col)).alias("doc_text")).where("doc_text is not null")
     aligned = (found.where("has_slots").join(texts, "doc")
                .withColumn("doc_words", words(template(F.col("doc_text"))))
                .select("doc", "item_id", "window_share", "shift", "item_words", "doc_words",
