@@ -218,6 +218,12 @@ def test_leaks_are_found_with_names_that_start_sentences_and_numbers_tied_to_uni
     assert leaks(spark, [f"{filler}. {d} {filler}" for d in docs], items) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_different_numbers_may_become_equal_but_different_names_may_not(spark):
+    item = "Tom has 5 apples and 3 pears in the basket that he wants to share with Anna after the school day"
+    docs = [item.replace("5", "4").replace("3", "4"), item.replace("Tom", "Ben").replace("Anna", "Ben")]
+    assert leaks(spark, docs, [item]) == {(0, 0)}
+
+
 def test_shards_hold_every_row_once_in_random_order(spark):
     texts = ODD + [f"text {i}" for i in range(300)] + ["copy"] * 50
     df = spark.createDataFrame(rows(texts) + [(None, None, None, None, None, None)] * 5, SCHEMA)

@@ -4,7 +4,8 @@ Texts are brought into template form: numbers, units after numbers and names
 become typed placeholders. Windows of template words are joined by hash. A
 document leaks an item when it holds enough of the item's windows and its
 slots are filled consistently: equal values of the item stand for equal values
-of the document, and different ones for different ones.
+of the document, and different names for different names. Different numbers may
+become equal, as small numbers often do.
 
 Everything runs as built-in Spark expressions.
 """
@@ -121,10 +122,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
                      value(F.get("doc_raw", i + F.col("shift"))).alias("theirs")))),
         lambda p: p.isNotNull())
     checked = aligned.select("doc", "item_id", "window_share", F.array_distinct(pairs).alias("pairs"))
-    n_pairs = F.size("pairs")
+    names = F.filter("pairs", lambda p: p["kind"] == NAME)
     consistent = checked.where(
-        (n_pairs == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["ours"])))))
-        & (n_pairs == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["theirs"]))))))
+        (F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["ours"])))))
+        & (F.size(names) == F.size(F.array_distinct(F.transform(names, lambda p: p["theirs"])))))
     slots = consistent.select("doc", "item_id", "window_share",
                               F.size(F.filter("pairs", lambda p: p["ours"] != p["theirs"])).alias("changed_slots"))
     return (plain.unionByName(slots).groupBy("doc", "item_id")
