@@ -224,6 +224,17 @@ def test_different_numbers_may_become_equal_but_different_names_may_not(spark):
     assert leaks(spark, docs, [item]) == {(0, 0)}
 
 
+def test_short_items_and_long_excerpts_are_found(spark):
+    rng = random.Random(13)
+    filler, long = prose(rng, 60), prose(rng, 59).split()
+    with_names = [w if i % 5 else f"Anna{w}" for i, w in enumerate(long)]
+    items = ["What is the capital of Australia?", "12 + 30 = 42 , 5 + 6 = 11", " ".join(long), " ".join(with_names), "..", ""]
+    docs = [f"{filler} {items[0]} {filler}", f"{filler} {items[1]} {filler}", f"{filler} {' '.join(long[10:39])} {filler}",
+            f"{filler} {' '.join(with_names[10:39])} Berta Clara Dora {filler}", f"{filler} {' '.join(long[10:22])} {filler}",
+            f"{filler} what is the capital of Austria? {filler}", None]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
 def test_shards_hold_every_row_once_in_random_order(spark):
     texts = ODD + [f"text {i}" for i in range(300)] + ["copy"] * 50
     df = spark.createDataFrame(rows(texts) + [(None, None, None, None, None, None)] * 5, SCHEMA)

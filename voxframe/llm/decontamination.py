@@ -2,11 +2,15 @@
 
 Texts are brought into template form: numbers, units after numbers and names
 become typed placeholders. Windows of template words are joined by hash. A
-document leaks an item when it holds enough of the item's windows and its
+document leaks an item when it holds enough of the item's windows, or a long
+piece of it, and its
 slots are filled consistently: equal values of the item stand for equal values
 of the document, and different names for different names. Different numbers may
 become equal, as small numbers often do.
 
+Items that are too short for a window, or are mostly numbers and names, are
+looked up word by word as a whole.
+
 Everything runs as built-in Spark expressions.
 """
 
@@ -19,6 +23,8 @@ from voxframe.llm.text import words
 
 WINDOW = 8
 MIN_SHARE = 0.5
+#: So many words of an item in one piece are a leak, however long the item is.
+LONG_EXCERPT = 20
 #: Benchmarks with more windows than this are joined by a shuffle instead of a broadcast (24 bytes each).
 MAX_BROADCAST_WINDOWS = 2_000_000
 
@@ -59,57 +65,94 @@ def template(text: Column) -> Column:
     return F.regexp_replace(numbered, f"(?<={NUMBER}\\s)({'|'.join(UNITS)})(?![^\\s])", UNIT)
 
 
+def _plain_words(text: Column) -> Column:
+    return words(F.lower(F.regexp_replace(text, _EDGE, "")))
+
+
 def _is_slot(word: Column) -> Column:
     return word.isin(NAME, NUMBER, UNIT)
 
 
-def _windows(template_words: str, window: int) -> Column:
-    n = F.size(template_words)
+def _windows(text_words: str, window: int | Column) -> Column:
+    n, window = F.size(text_words), F.lit(window) if isinstance(window, int) else window
     return F.when(n >= window, F.transform(F.sequence(F.lit(1), n - window + 1),
-                                           lambda i: F.xxhash64(F.slice(template_words, i, F.lit(window)))))
+                                           lambda i: F.xxhash64(F.slice(text_words, i, window))))
+
+
+def _longest_piece(at: Column, window: int) -> Column:
+    """Words in the longest piece that windows next to each other cover, from structs (nth, item_at)."""
+    def extend(piece: Column, x: Column) -> Column:
+        start = F.when(x["nth"] == piece["nth"] + 1, piece["start"]).otherwise(x["item_at"])
+        return F.struct(x["nth"].alias("nth"), start.alias("start"),
+                        F.greatest(piece["longest"], x["item_at"] - start + window).alias("longest"))
+
+    none = F.struct(F.lit(-2).alias("nth"), F.lit(0).alias("start"), F.lit(0).alias("longest"))
+    return F.aggregate(F.array_sort(at), none, extend, lambda piece: piece["longest"])
+
+
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents (``doc``, ``text``) that hold all words of an item in a row, unchanged."""
+    wanted = (items.select("item_id", _plain_words(F.col("item_text")).alias("item_words"))
+              .select("item_id", F.size("item_words").alias("n"), F.xxhash64("item_words").alias("h")).where("n > 0"))
+    sizes = [row["n"] for row in wanted.select("n").distinct().collect()]
+    runs = F.flatten(F.array_compact(F.transform(F.array(*map(F.lit, sizes)).cast("array<int>"),
+                                                 lambda n: _windows("doc_words", n))))
+    held = docs.select("doc", _plain_words(F.col("text")).alias("doc_words")).select("doc", F.explode(runs).alias("h"))
+    return (held.join(wanted, "h").select("doc", "item_id").distinct()
+            .select("doc", "item_id", F.lit(1.0).alias("window_share"), F.lit(0).alias("changed_slots")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-               min_share: float = MIN_SHARE) -> DataFrame:
+               min_share: float = MIN_SHARE, long_excerpt: int = LONG_EXCERPT) -> DataFrame:
     """One row per document and benchmark item it leaks.
 
     Columns: ``id_cols``, ``item_id``, ``window_share`` (share of the item's
     windows found) and ``changed_slots`` (distinct slot values that differ).
     Windows made of placeholders by more than half identify nothing and are
-    left out, as are items shorter than a window. Null texts leak nothing;
-    repeated rows are reported once; repeated items are reported by their ids.
+    left out; items without any other window are found where they stand
+    unchanged. Null texts leak nothing; repeated rows are reported once;
+    repeated items are reported by their ids.
     """
     items = (benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull())
              .select(F.col(item_col).alias("item_id"), untied(F.col(item_text_col)).alias("item_text")).distinct()
              .withColumn("item_words", words(template(F.col("item_text")))))
-    places = (items.select("item_id", "item_words", F.posexplode(_windows("item_words", window)).alias("item_at", "h"))
-              .where(F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, F.lit(window)), _is_slot))
-                     <= window // 2)
-              .select("h", "item_id", "item_at"))
+    telling = F.filter(F.transform(_windows("item_words", window), lambda h, i: F.struct(i.alias("item_at"), h.alias("h"))),
+                       lambda w: F.size(F.filter(F.slice("item_words", w["item_at"] + 1, F.lit(window)), _is_slot))
+                       <= window // 2)
+    items = items.withColumn("windows", F.coalesce(telling, F.array().cast("array<struct<item_at:int,h:bigint>>")))
+    places = items.select("item_id", F.posexplode("windows").alias("nth", "w")).select("w.h", "item_id", "w.item_at", "nth")
     totals = places.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
     if places.count() <= MAX_BROADCAST_WINDOWS:
         places = F.broadcast(places)
 
     key = F.struct(*id_cols).alias("doc")
-    found = (docs.where(F.col(text_col).isNotNull()).select(key, words(template(untied(F.col(text_col)))).alias("doc_words"))
+    found = (docs.where(F.col(text_col).isNotNull())
+             .select(key, words(template(untied(F.col(text_col)))).alias("doc_words"))
              .select("doc", F.posexplode(_windows("doc_words", window)).alias("doc_at", "h"))
              .join(places, "h")
+             .groupBy("doc", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+             .agg(F.collect_set(F.struct("nth", "item_at")).alias("at"))
+             .withColumn("piece", F.struct(_longest_piece(F.col("at"), window).alias("longest"), F.size("at").alias("n"), "shift",
+                                           F.array_min("at.item_at").alias("first"),
+                                           (F.array_max("at.item_at") + window).alias("end")))
              .groupBy("doc", "item_id")
-             .agg(F.size(F.collect_set("item_at")).alias("n_found"),
-                  F.mode(F.col("doc_at") - F.col("item_at")).alias("shift"))
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at.item_at")))).alias("n_found"),
+                  F.max("piece").alias("piece"))
              .join(totals, "item_id")
              .withColumn("window_share", F.col("n_found") / F.col("n_windows"))
-             .where(F.col("window_share") >= min_share))
+             .where((F.col("window_share") >= min_share) | (F.col("piece.longest") >= long_excerpt))
+             .select("doc", "item_id", "window_share", "piece.shift", "piece.first", "piece.end"))
 
     # Slots are compared only where an item has some; all other finds are complete.
-    slotted = items.withColumn("has_slots", F.exists("item_words", _is_slot))
+    whole = items.where(F.size("windows") == 0)
+    slotted = items.where(F.size("windows") > 0).drop("windows").withColumn("has_slots", F.exists("item_words", _is_slot))
     found = found.join(slotted, "item_id")
     plain = found.where("not has_slots").select("doc", "item_id", "window_share", F.lit(0).alias("changed_slots"))
     texts = docs.select(key, untied(F.col(text_col)).alias("doc_text")).where("doc_text is not null")
     aligned = (found.where("has_slots").join(texts, "doc")
                .withColumn("doc_words", words(template(F.col("doc_text"))))
-               .select("doc", "item_id", "window_share", "shift", "item_words", "doc_words",
+               .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "doc_words",
                        words(F.col("item_text")).alias("item_raw"), words(F.col("doc_text")).alias("doc_raw")))
 
     def value(word: Column) -> Column:
@@ -117,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
 
     pairs = F.filter(
         F.transform("item_words", lambda w, i: F.when(
-            _is_slot(w) & (w == F.get("doc_words", i + F.col("shift"))),
+            _is_slot(w) & (i >= F.col("first")) & (i < F.col("end")) & (w == F.get("doc_words", i + F.col("shift"))),
             F.struct(w.alias("kind"), value(F.get("item_raw", i)).alias("ours"),
                      value(F.get("doc_raw", i + F.col("shift"))).alias("theirs")))),
         lambda p: p.isNotNull())
@@ -128,6 +171,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
         & (F.size(names) == F.size(F.array_distinct(F.transform(names, lambda p: p["theirs"])))))
     slots = consistent.select("doc", "item_id", "window_share",
                               F.size(F.filter("pairs", lambda p: p["ours"] != p["theirs"])).alias("changed_slots"))
-    return (plain.unionByName(slots).groupBy("doc", "item_id")
+    leaks = plain.unionByName(slots)
+    if not whole.isEmpty():
+        leaks = leaks.unionByName(_whole_items(docs.select(key, F.col(text_col).alias("text")).where("text is not null"), whole))
+    return (leaks.groupBy("doc", "item_id")
             .agg(F.max("window_share").alias("window_share"), F.max("changed_slots").alias("changed_slots"))
             .select("doc.*", "item_id", "window_share", "changed_slots"))
