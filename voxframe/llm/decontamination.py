@@ -40,11 +40,11 @@ OPENERS = ("A", "After", "All", "An", "And", "Are", "As", "At", "Before", "But",
            "If", "In", "Is", "It", "Its", "Let", "No", "Now", "Of", "On", "One", "Or", "She", "So", "Some", "Suppose", "That",
            "The", "Their", "Then", "There", "These", "They", "This", "Those", "To", "Was", "We", "Were", "What", "When",
            "Where", "Which", "While", "Who", "Whose", "Why", "With", "You", "Your")
-_NAME = f"(?<![\\p{{L}}\\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\\p{{L}}))\\p{{Lu}}\\p{{L}}*\\p{{Ll}}"
+_NAME = f"(?=\\p{{Lu}})(?<![\\p{{L}}\\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\\p{{L}}))\\p{{Lu}}\\p{{L}}*\\p{{Ll}}"
 
 #: A number with the signs that tie it to a word behind it, and the seam between a word and a number behind it.
-_TIED = ("(?<![\\p{L}\\p{N}])([0-9][0-9.,:/]*+)[^\\p{L}\\p{N}\\s]*+(?=\\p{L})"
-         "|(?<=[\\p{L}\\p{N}])(?:-(?=\\p{Sc}?[0-9])|(?=\\p{Sc}[0-9]))")
+_TIED = ("(?=[0-9])(?<![\\p{L}\\p{N}])([0-9][0-9.,:/]*+)[^\\p{L}\\p{N}\\s]*+(?=\\p{L})"
+         "|(?=[-\\p{Sc}])(?<=[\\p{L}\\p{N}])(?:-(?=\\p{Sc}?[0-9])|(?=\\p{Sc}[0-9]))")
 _EDGE = "(?<![^\\s])[^\\p{L}\\p{N}\\s-]+(?=[\\p{L}\\p{N}-])" \
         "|(?<=[\\p{L}\\p{N}-])[^\\p{L}\\p{N}\\s-]+(?![^\\s])"
 
@@ -144,13 +144,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
              .where((F.col("window_share") >= min_share) | (F.col("piece.longest") >= long_excerpt))
              .select("doc", "item_id", "window_share", "piece.shift", "piece.first", "piece.end"))
 
-    # Slots are compared only where an item has some; all other finds are complete.
     whole = items.where(F.size("windows") == 0)
-    slotted = items.where(F.size("windows") > 0).drop("windows").withColumn("has_slots", F.exists("item_words", _is_slot))
-    found = found.join(slotted, "item_id")
-    plain = found.where("not has_slots").select("doc", "item_id", "window_share", F.lit(0).alias("changed_slots"))
-    texts = docs.select(key, untied(F.col(text_col)).alias("doc_text")).where("doc_text is not null")
-    aligned = (found.where("has_slots").join(texts, "doc")
+    texts = docs.select(key, F.col(text_col).alias("doc_text")).where("doc_text is not null")
+    aligned = (found.join(items.drop("windows"), "item_id").join(texts, "doc")
+               .withColumn("doc_text", untied(F.col("doc_text")))
                .withColumn("doc_words", words(template(F.col("doc_text"))))
                .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "doc_words",
                        words(F.col("item_text")).alias("item_raw"), words(F.col("doc_text")).alias("doc_raw")))
@@ -171,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
         & (F.size(names) == F.size(F.array_distinct(F.transform(names, lambda p: p["theirs"])))))
     slots = consistent.select("doc", "item_id", "window_share",
                               F.size(F.filter("pairs", lambda p: p["ours"] != p["theirs"])).alias("changed_slots"))
-    leaks = plain.unionByName(slots)
+    leaks = slots
     if not whole.isEmpty():
         leaks = leaks.unionByName(_whole_items(docs.select(key, F.col(text_col).alias("text")).where("text is not null"), whole))
     return (leaks.groupBy("doc", "item_id")
