@@ -157,3 +157,14 @@ def test_scores_tell_abuse_from_quotation(spark):
     assert all(r.score < 0.3 for r in scored if r.doc_id < 0)
     empty = toxicity.learn(df.limit(0))
     assert toxicity.with_toxicity(df, empty, ["doc_id"]).agg(F.max("score")).first()[0] == pytest.approx(0, abs=1e-9)
+
+
+# The insults are invented for the test.
+def test_inflected_terms_may_be_misspelled_and_short_ones_are_learned(spark):
+    rng = random.Random(7)
+    forms = ["gronkel", "gronkels", "gronkelish"]
+    rows = [(f"{line(rng)} {forms[i % 3]} zub" if i % 2 else line(rng), i % 2) for i in range(120)]
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    texts = ["a gornkel", "a grnkel", "a gronkelhood", "zub", "zubb", "river"]
+    finds = toxicity.count_finds(texts, toxicity.Automaton(terms))
+    assert [(f.exact, f.misspelled) for f in finds] == [(0, 0), (0, 1), (1, 0), (1, 0), (0, 0), (0, 0)]

@@ -197,10 +197,16 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
     Forms are whole words and word beginnings. One counts when at least three
     toxic texts (and one in a hundred) hold it and its share among clean texts
     is below a tenth of that. A word is preferred to its beginning when it
-    explains most of the beginning's finds.
+    explains most of the beginning's finds. Long words also stay beside their
+    beginning, so that their misspellings are found; short ones are exact.
     """
-    word = F.array_distinct(F.filter(F.split(F.lower("text"), "[^\\p{L}]+"), lambda w: F.length(w) >= STEM_LETTERS[0]))
-    stems = [F.transform("words", lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LETTERS]
+    word = F.array_distinct(F.filter(F.split(F.lower("text"), "[^\\p{L}]+"), lambda w: w != ""))
+    longer = F.filter("words", lambda w: F.length(w) >= STEM_LETTERS[0])
+
+    def beginnings(n: int) -> Column:
+        return F.transform(longer, lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    stems = [beginnings(n) for n in STEM_LETTERS]
     forms = (labelled.distinct().select("label", word.alias("words"))
              .select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("form")))
     sizes = {r["label"]: r["n"] for r in labelled.distinct().groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -221,7 +227,7 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
             continue
         whole = [w for w in words if w.startswith(root) and counts[w] >= 0.8 * counts[stem]]
         terms.append(Term(max(whole, key=lambda w: (counts[w], w))) if whole else Term(root, True))
-    terms += [Term(w) for w in words if not any(t.is_stem and w.startswith(t.text) for t in terms)]
+    terms += [Term(w) for w in words if Term(w).edits or not any(t.is_stem and w.startswith(t.text) for t in terms)]
     return sorted(set(terms), key=lambda t: (t.text, t.is_stem))
 
 
