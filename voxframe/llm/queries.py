@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.llm import (decontamination, language_id, line_dedup, quality_rules, repeated_bytes, sharding, simhash,
-                           source_mixing, toxicity, warc_bundles)
+                           source_mixing, toxicity, url_rules, warc_bundles)
 from voxframe.llm.text import text_key, word_count
 from voxframe.sources.tables import read_table
 
@@ -88,3 +88,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     first = ["doc_id", "held_out", "score"]
     return scored.select(*first, (F.col("score") >= 0.3).cast("int").alias("predicted"),
                          *[c for c in scored.columns if c not in first])
+
+
+#: Which sites a crawl keeps: (verdict, host, start of the path).
+SITE_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by the site rules or by what they have in common."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
