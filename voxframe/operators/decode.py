@@ -149,6 +149,20 @@ def audio_decoder(scale: str = "unit", mono: bool = False, target_rate: int | No
     return apply
 
 
+@lru_cache(maxsize=None)
+def _normalizer_udf():
+    def normalize_batch(samples: pa.Array) -> pa.Array:
+        rows = samples.to_numpy(zero_copy_only=False)
+        return _float_lists([None if x is None else wav.normalize(x.astype(np.float64)) for x in rows])
+
+    return F.arrow_udf(normalize_batch, T.ArrayType(T.FloatType())).asNondeterministic()
+
+
+def normalized(samples: Column) -> Column:
+    """Each waveform at zero mean and unit variance, computed in double precision; null stays null."""
+    return _normalizer_udf()(samples)
+
+
 def mono_16k(scale: str = "unit", normalize: bool = False, method: str = "linear",
              with_samples: bool = True, parse: Callable = wav.parse_wav) -> Callable[[Column | str], Column]:
     """The decoder every recogniser input goes through: mono, 16 kHz."""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.config import CLIP_ROOT, TARGET_RATE
-from voxframe.functions.audio import normalize_waveform as normalize_expr
 from voxframe.functions.paths import relative_to_root
 from voxframe.operators import wav
-from voxframe.operators.decode import audio_decoder
+from voxframe.operators.decode import audio_decoder, normalized
+from voxframe.plans.catalogue_jobs import headers
 from voxframe.sources.tables import read_table
 
 
@@ -57,34 +57,21 @@ def sinc_resample_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_waveform(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 kHz mono clips scaled to zero mean and unit variance, per clip."""
-    r = resample_clips(spark, data_dir)
-    return r.select("path", normalize_expr(F.col("samples")).alias("input_values"))
+    return resample_clips(spark, data_dir).select("path", normalized(F.col("samples")).alias("input_values"))
 
 
 def needs_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded clips and whether their rate differs from 16 kHz."""
-    d = _decoded(spark, data_dir, with_samples=False)
-    return (d.where(F.col("audio.error_code").isNull())
-            .select("path", F.col("audio.source_rate").alias("source_rate"),
-                    (F.col("audio.source_rate") != TARGET_RATE).alias("needs_resample")))
-
-
-def clip_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header facts of every clip without materialising samples."""
-    clips = read_table(spark, data_dir, "clips").select("path", "length", "modificationTime", "content")
-    return clips.select("path", "length", "modificationTime",
-                        audio_decoder(with_samples=False)(F.col("content")).alias("audio"))
+    rate = F.col("sampling_rate")
+    return headers(spark, data_dir).where("error_code is null").select(
+        "path", rate.alias("source_rate"), (rate != TARGET_RATE).alias("needs_resample"))
 
 
 def clip_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip counts, bytes and seconds by outcome, sampling rate and channel count."""
-    info = clip_info(spark, data_dir)
-    seconds = F.col("audio.frames").cast("double") / F.col("audio.source_rate")
-    return (info.groupBy(F.col("audio.error_code").alias("error_code"),
-                         F.col("audio.source_rate").alias("sampling_rate"),
-                         F.col("audio.source_channels").alias("channels"))
-            .agg(F.count(F.lit(1)).alias("clips"), F.sum("length").cast("long").alias("bytes"),
-                 F.sum(seconds).alias("seconds")))
+    seconds = F.col("frames").cast("double") / F.col("sampling_rate")
+    return headers(spark, data_dir).groupBy("error_code", "sampling_rate", "channels").agg(
+        F.count(F.lit(1)).alias("clips"), F.sum("length").cast("long").alias("bytes"), F.sum(seconds).alias("seconds"))
 
 
 def read_clips(spark: SparkSession, data_dir: str, extensions: tuple[str, ...] = (".wav", ".mp3"),

@@ -19,6 +19,7 @@ from voxframe.operators.ordering import number_within
 from voxframe.operators.sampling import sample_rows, take_first
 from voxframe.operators.vocabulary import (fit_vocabulary, fitted_vocabulary_info, vocabulary_info,
                                            with_vocabulary)
+from voxframe.plans.catalogue_jobs import clip_store, decoded_lines, headers
 from voxframe.session import checkpoint_dir, run_folder, table_folder
 from voxframe.sources import vocabulary as vocab_io
 from voxframe.sources.publish import publish, read_current
@@ -39,28 +40,27 @@ def _lines(spark, data_dir, splits, limits):
     return kept.unionByName(u.where(F.col("split").isin(free))) if free else kept
 
 
-def _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary, **decoding):
-    """Train and test lines joined to their normalised 16 kHz waveform, and the vocabulary."""
+def _example_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary, parse=wav.parse_wav):
+    """Train and test lines with the header facts of their clips, and the vocabulary."""
     lines = _lines(spark, data_dir, ("train", "test"), {"train": max_train, "test": max_test})
-    clips = read_table(spark, data_dir, "clips")
     if vocabulary is None:
         vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
-    only_needed = max_train is not None or max_test is not None
-    decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True, **decoding), clip_root,
-                                        only_needed=only_needed)
-    return decoded, vocabulary
+    return clip_ops.lines_with_headers(lines, headers(spark, data_dir, parse=parse), clip_root), vocabulary
 
 
-def _split_outcomes(decoded: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    info = fitted_vocabulary_info(vocabulary, "fitted")
+def _split_outcomes(spark, data_dir, lines, vocabulary, parse=wav.parse_wav) -> tuple[DataFrame, DataFrame]:
+    """Examples of the lines whose clip decodes, and the rejected rest.
+
+    Audio is decoded where the clip store keeps it; only lines move.
+    """
     ok = F.col("audio.error_code").isNull()
-    good = with_vocabulary(decoded.where(ok), info)
-    examples = good.select(
-        "split", "line_no", "path", F.col("sentence").alias("text"),
-        F.col("audio.samples").alias("input_values"),
+    decoder = mono_16k(normalize=True, parse=parse)
+    decoded = clip_ops.with_content(lines.where(ok), clip_store(spark, data_dir)).select(
+        "split", "line_no", "path", "sentence", decoder(F.col("content"))["samples"].alias("input_values"))
+    examples = with_vocabulary(decoded, fitted_vocabulary_info(vocabulary, "fitted")).select(
+        "split", "line_no", "path", F.col("sentence").alias("text"), "input_values",
         encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id")).alias("labels"))
-    rejected = decoded.where(~ok).select("split", "line_no", "path", F.col("audio.error_code").alias("reason"))
-    return examples, rejected
+    return examples, lines.where(~ok).select("split", "line_no", "path", F.col("audio.error_code").alias("reason"))
 
 
 def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None = None,
@@ -73,8 +73,8 @@ def prepared_examples(spark: SparkSession, data_dir: str, max_train: int | None
     fitted on the (taken) train sentences. Lines are taken first and lines
     whose clip fails are rejected after, with the reason.
     """
-    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary)
-    examples, rejected = _split_outcomes(decoded, vocabulary)
+    lines, vocabulary = _example_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary)
+    examples, rejected = _split_outcomes(spark, data_dir, lines, vocabulary)
     return examples, rejected, vocabulary
 
 
@@ -89,10 +89,9 @@ def prepared_lengths(spark: SparkSession, data_dir: str, clip_root: str = CLIP_R
     integers per line).
     """
     lines = _lines(spark, data_dir, ("train", "test"), None)
-    clips = read_table(spark, data_dir, "clips")
     vocabulary = fit_vocabulary(lines.where(F.col("split") == "train").select("sentence"))
     info = fitted_vocabulary_info(vocabulary, "fitted")
-    probed = clip_ops.lines_with_audio(lines, clips, mono_16k(with_samples=False), clip_root)
+    probed = clip_ops.lines_with_headers(lines, headers(spark, data_dir), clip_root)
     good = with_vocabulary(probed.where(F.col("audio.error_code").isNull()), info)
     labels = encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id"))
     lengths = good.select("split", "line_no", "path", F.col("audio.n_samples").cast("int").alias("n_samples"),
@@ -109,24 +108,23 @@ def prepare_examples(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      clip_root: str = CLIP_ROOT, parse: Callable = wav.parse_wav) -> DataFrame:
     """Prepare examples and publish them, partitioned by split, with vocabulary and rejects.
 
-    ``out_dir`` holds ``examples/`` and ``rejected/``, atomically replaced on
-    every run. The vocabulary files lie in the same version folder as the
-    examples they belong to, under ``_vocabulary``. Waveforms are written as
-    they are decoded; rejects come from a pass over the clips' headers.
+    ``out_dir/examples`` is replaced as a whole on every run: the vocabulary
+    files and the rejected lines lie in the same version folder as the examples they
+    belong to, under ``_vocabulary`` and ``_rejected``. Rejects come from the
+    clip catalogue, so audio is read once.
     ``parse`` decodes formats other than WAV. Returns the published examples.
     """
     out_dir = out_dir or table_folder(spark, "prepared_examples", data_dir)
-    decoded, vocabulary = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, None, parse=parse)
+    lines, vocabulary = _example_lines(spark, data_dir, max_train, max_test, clip_root, None, parse)
     checkpoint_dir(spark)
     vocabulary = vocabulary.checkpoint()
-    examples, _ = _split_outcomes(decoded, vocabulary)
-    publish(examples, f"{out_dir}/examples", partition_by=["split"],
-            beside=lambda folder: vocab_io.write_vocabulary(vocabulary, f"{folder}/_vocabulary",
-                                                            settings=vocab_io.settings_json("[UNK]", "[PAD]")))
-    headers, _ = _decoded_lines(spark, data_dir, max_train, max_test, clip_root, vocabulary, parse=parse,
-                                with_samples=False)
-    publish(headers.where(F.col("audio.error_code").isNotNull())
-            .select("split", "line_no", "path", F.col("audio.error_code").alias("reason")), f"{out_dir}/rejected")
+    examples, rejected = _split_outcomes(spark, data_dir, lines, vocabulary, parse)
+
+    def beside(folder: str) -> None:
+        vocab_io.write_vocabulary(vocabulary, f"{folder}/_vocabulary", settings=vocab_io.settings_json("[UNK]", "[PAD]"))
+        rejected.write.parquet(f"{folder}/_rejected")
+
+    publish(examples, f"{out_dir}/examples", partition_by=["split"], beside=beside)
     return read_current(spark, f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
 
 
@@ -155,12 +153,6 @@ def group_by_length(spark: SparkSession, data_dir: str, batch_size: int = 4, meg
     return batching.group_by_length(lengths, batch_size, mega, seed)
 
 
-def _planned_audio(spark, data_dir, plan, clip_root=CLIP_ROOT):
-    """Planned lines (with ``path``) and their waveforms: the audio is joined once, by clip."""
-    return clip_ops.lines_with_audio(plan, read_table(spark, data_dir, "clips"), mono_16k(normalize=True), clip_root,
-                                     keep_missing=False)
-
-
 def pad_inputs(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Waveforms right-padded with 0.0 to their batch's longest, with attention masks.
 
@@ -171,7 +163,7 @@ def pad_inputs(spark: SparkSession, data_dir: str, batch_size: int = 8, seed: in
     plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("n", "path"))
     plan = plan.withColumn("batch_max", F.max("n").over(Window.partitionBy("split", "epoch", "batch")))
     values = batching.pad_to(F.col("audio.samples"), F.col("batch_max"), INPUT_PAD, "float")
-    return _planned_audio(spark, data_dir, plan).select(
+    return decoded_lines(spark, data_dir, plan, mono_16k(normalize=True)).select(
         "split", "epoch", "batch", "pos", values.alias("input_values"),
         batching.attention_mask(F.col("n"), F.col("batch_max")).alias("attention_mask"),
         (F.col("batch_max") - F.col("n")).cast("int").alias("n_pad"))
@@ -186,7 +178,7 @@ def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 8, se
     """
     lengths = prepared_lengths(spark, data_dir, with_labels=True)
     plan = batching.assign_batches(lengths, batch_size, 1, seed, carry=("path", "labels"))
-    audio = _planned_audio(spark, data_dir, plan)
+    audio = decoded_lines(spark, data_dir, plan, mono_16k(normalize=True))
     example = F.struct("pos", "line_no", F.col("audio.samples").alias("samples"),
                        F.coalesce("labels", F.array().cast("array<int>")).alias("labels"))
     rows = audio.groupBy("split", "epoch", "batch").agg(F.array_sort(F.collect_list(example)).alias("rows"))
@@ -253,7 +245,6 @@ def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip
     """
     lines = _lines(spark, data_dir, ("train", "test"), limits) if limits else \
         read_table(spark, data_dir, "utterances").select("split", "line_no", "path", "sentence")
-    clips = read_table(spark, data_dir, "clips")
     tokens = read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name)
     info = vocabulary_info(tokens)
 
@@ -261,8 +252,7 @@ def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip
         return with_vocabulary(df, info).withColumn(
             "labels", encode_chars(F.col("sentence"), F.col("token_ids"), F.col("unk_id")))
 
-    probed = labelled(clip_ops.lines_with_audio(lines, clips, mono_16k(scale="pcm", with_samples=False),
-                                                clip_root, only_needed=bool(limits)))
+    probed = labelled(clip_ops.lines_with_headers(lines, headers(spark, data_dir), clip_root))
     checkpoint_dir(spark)
     outcomes = probed.select("split", "line_no", "path", "sentence", F.col("audio.error_code").alias("reason"),
                              F.col("audio.n_samples").cast("int").alias("n"),
@@ -273,9 +263,7 @@ def _pcm_chunks(spark, data_dir, limits, chunk_size, label_pad, vocab_name, clip
     plan = (numbered.withColumn("chunk", F.floor(F.col("_i") / chunk_size).cast("int"))
             .withColumn("batch_max", F.max("n").over(chunk))
             .withColumn("label_max", F.max("n_lab").over(chunk)))
-    # The planned lines fetch their audio by clip, so waveforms move once at most.
-    planned = labelled(clip_ops.lines_with_audio(plan, clips, mono_16k(scale="pcm", normalize=True), clip_root,
-                                                 keep_missing=False, only_needed=bool(limits)))
+    planned = labelled(decoded_lines(spark, data_dir, plan, mono_16k(scale="pcm", normalize=True), clip_root))
     pad_value = F.col("pad_id") if label_pad is None else F.lit(label_pad)
     out = planned.select(
         "split", "line_no", "chunk",
@@ -338,13 +326,10 @@ def transcribe_clips(spark: SparkSession, data_dir: str, model_factory: Callable
     lines = read_table(spark, data_dir, "utterances").select("split", "line_no", "path", "sentence")
     if n is not None:
         lines = sample_rows(lines, n=n, seed=seed)
-    clips = read_table(spark, data_dir, "clips")
-    decoded = clip_ops.lines_with_audio(lines, clips, mono_16k(normalize=True), clip_root,
-                                        keep_missing=False, only_needed=n is not None)
+    decoded = decoded_lines(spark, data_dir, lines, mono_16k(normalize=True), clip_root)
     info = vocabulary_info(read_table(spark, data_dir, "model_tokens").where(F.col("vocab_name") == vocab_name))
     infer = logits_column(model_factory)
     scored = with_vocabulary(
-        decoded.where(F.col("audio.error_code").isNull())
-        .select("split", "line_no", "path", "sentence", infer(F.col("audio.samples")).alias("logits")), info)
+        decoded.select("split", "line_no", "path", "sentence", infer(F.col("audio.samples")).alias("logits")), info)
     return scored.select("split", "line_no", "path", F.col("sentence").alias("label"),
                          ctc_decode(argmax_ids(F.col("logits")), F.col("tokens"), F.col("pad_id")).alias("hypothesis"))

@@ -1,16 +1,11 @@
 """Writing one WAV file per row, whole or not at all.
 
-Each task writes its files straight into ``out_dir`` (a folder every executor
-can reach, such as a shared mount): first under a temporary name, then
-renamed, so a reader never sees a partial file and a retried task simply
-replaces its own output.
+Each task writes its files straight into ``out_dir``, on any storage that the
+executors reach. A file appears whole, and a retried task replaces its own.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +14,7 @@ from pyspark.sql import types as T
 
 from voxframe.operators import wav
 from voxframe.operators._shipping import ship_by_value
+from voxframe.sources.storage import Connect, connect, write_whole
 
 ship_by_value()
 
@@ -32,37 +28,9 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_whole(path: str, payload: bytes) -> None:
-    """Write ``payload`` to ``path`` through a temporary name and an atomic rename."""
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(payload)
-        fh.flush()
-        os.fsync(fh.fileno())
-    os.replace(tmp, path)
-
-
-def local_folder(uri: str) -> str:
-    """The file-system path of a ``file:`` URI or plain path, for Python file I/O.
-
-    Spark qualifies folders as ``file:/...`` URIs; ``open`` would treat that
-    as a relative name. Other schemes (object stores, HDFS) cannot be written
-    with Python file I/O, so they are refused instead of being misread.
-    """
-    if uri.startswith("file://"):
-        path = uri[len("file://"):]
-    elif uri.startswith("file:"):
-        path = uri[len("file:"):]
-    elif ":" in uri.split("/", 1)[0]:
-        raise ValueError(f"WAV export needs a mounted folder, not {uri!r}")
-    else:
-        path = uri
-    return path.rstrip("/") or "/"
-
-
-def _exporter(out_dir: str, prefix: str):
+def _exporter(out_dir: str, prefix: str, reach: Connect):
     def export(batches):
-        os.makedirs(out_dir, exist_ok=True)
+        store, top = reach(out_dir)
         for batch in batches:
             cols = batch.to_pydict()
             out = {f.name: [] for f in EXPORT_SCHEMA.fields}
@@ -72,9 +40,7 @@ def _exporter(out_dir: str, prefix: str):
                     continue
                 name = f"{prefix}{line_no}.wav"
                 # Line numbers restart in every split, so each split has its own folder.
-                folder = os.path.join(out_dir, str(split))
-                os.makedirs(folder, exist_ok=True)
-                write_whole(os.path.join(folder, name),
+                write_whole(store, f"{top.rstrip('/')}/{split}/{name}",
                             wav.encode_wav(np.asarray(parsed.pcm), parsed.rate, parsed.channels))
                 out["split"].append(split)
                 out["line_no"].append(line_no)
@@ -88,13 +54,14 @@ def _exporter(out_dir: str, prefix: str):
     return export
 
 
-def export_wav(lines: DataFrame, out_dir: str, prefix: str = "sample_") -> DataFrame:
+def export_wav(lines: DataFrame, out_dir: str, prefix: str = "sample_", reach: Connect = connect) -> DataFrame:
     """Write ``{out_dir}/{split}/{prefix}{line_no}.wav`` for each line whose ``content`` decodes.
 
     The file keeps the clip's own rate, channel count and samples (16-bit PCM,
     canonical header). Returns one row per written file; failed clips write
     nothing. Files are written when the result is evaluated; evaluating it
-    again rewrites the same files.
+    again rewrites the same files. ``reach`` opens storage that
+    :func:`voxframe.sources.storage.connect` doesn't know.
     """
     return lines.select("split", F.col("line_no").cast("long"), "content").mapInArrow(
-        _exporter(local_folder(out_dir), prefix), EXPORT_SCHEMA)
+        _exporter(out_dir, prefix, reach), EXPORT_SCHEMA)
