@@ -68,7 +68,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, split: str = "test", cli
     """Word error rate and CTC loss of every saved model on the clips of a split.
 
     Each clip is decoded once for all models. What a model recognised is written beside each
-    label to ``{out_dir}/scored``, five pairs per model to ``{out_dir}/previews``. Lines
+    label to ``{out_dir}/recognised``, five pairs per model to ``{out_dir}/previews``. Lines
     whose clip fails are dropped for all models alike; repeated lines count
     each time. The loss leaves out lines without a label or without frames, and those with
     too few frames for their label, which are counted as infeasible.
@@ -91,15 +91,15 @@ def evaluate_models(spark: SparkSession, data_dir: str, split: str = "test", cli
         F.coalesce(ctc_decode(argmax_ids(F.col("logits")), F.col("tokens"), F.col("pad_id")), F.lit("")).alias("hypothesis"))
     usable = (F.size("logits") > 0) & (F.size("labels") > 0)
     loss = F.when(usable, ctc_loss_udf(F.col("logits"), F.col("labels"), F.col("pad_id")))
-    ev.score_pairs(pairs.withColumn("loss", loss).withColumn("n_labels", F.size("labels")).drop("logits", "labels", "pad_id")
-                   ).write.parquet(f"{out_dir}/scored")
-    written = spark.read.parquet(f"{out_dir}/scored")
+    pairs.select("model_id", "line_no", "path", "reference", "hypothesis", loss.alias("loss"),
+                 F.size("labels").alias("n_labels")).write.parquet(f"{out_dir}/recognised")
+    written = spark.read.parquet(f"{out_dir}/recognised")
     first = F.row_number().over(Window.partitionBy("model_id").orderBy("line_no", "path"))
     (written.withColumn("rank", first).where("rank <= 5").select("model_id", "rank", "path", "hypothesis", "reference")
      .write.parquet(f"{out_dir}/previews"))
 
     finite = F.col("loss") < float("inf")
-    totals = ev.wer_by(written, ["model_id"], [
+    totals = ev.wer_by(ev.score_pairs(written), ["model_id"], [
         F.count(F.lit(1)).alias("lines"), F.avg(F.when(finite, F.col("loss") / F.col("n_labels"))).alias("mean_loss"),
         F.count_if(F.col("loss").isNotNull() & ~finite).alias("infeasible")])
     failed = clip_ops.lines_with_headers(lines, headers(spark, data_dir), clip_root).where("audio.error_code is not null")
