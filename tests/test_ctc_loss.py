@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -75,3 +76,21 @@ def test_words_are_timed_from_their_first_to_their_last_frame():
         (0, [1, 2], 1, 3), (1, [4], 6, 6)]
     assert all(math.isclose(w["confidence"], math.exp(9) / (math.exp(9) + 4)) for w in found)
     assert word_times([np.eye(5)[[3, 3]]], [np.array([3])], [0], [3]) == [[]]
+
+
+def test_long_recordings_need_little_memory():
+    """All states of all frames would take 400 MB here."""
+    rng = np.random.default_rng(4)
+    labels = rng.integers(1, 8, size=2500)
+    frames = np.repeat(labels, 4)
+    frames[3::4] = 0
+    scores = np.eye(8)[frames] * 12
+    tracemalloc.start()
+    loss = ctc_nll(scores, labels, 0)
+    (rows, lattice), = lattices([scores], [labels], [0])
+    path, _ = lattice.best_path()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert lattice.ids[0, path[:, 0]].tolist() == frames.tolist()
+    assert 0 < loss < 10

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from voxframe.operators.batching import assign_batches, group_by_length, pad_to_batch
 from voxframe.operators.ordering import number_within
+from voxframe.operators import sampling
 from voxframe.operators.sampling import sample_rows, sample_with_replacement, take_first
 
 
@@ -106,3 +107,9 @@ def test_numbering_with_carried_columns_is_exact(spark):
     for pairs in by_group.values():
         pairs.sort()
         assert [i for _, i in pairs] == list(range(len(pairs)))
+
+
+def test_values_at_ranks_equal_a_sort(spark):
+    values = [-5, 0, 1, 2, 3, 10**6, 10**6 + 1, 10**12, *range(50, 900, 7)]
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "v long").repartition(3)
+    assert sampling.values_at(df, "v", list(range(len(values))), bins=10) == dict(enumerate(sorted(values)))

@@ -74,3 +74,17 @@ def test_encode_parse_round_trip_stereo():
 
 def test_to_pcm16_rounds_and_clips():
     assert wav.to_pcm16(np.array([1.4, 1.6, -40000.0, 40000.0])).tolist() == [1, 2, -32768, 32767]
+
+
+@pytest.mark.parametrize("rate", [8000, 22050, 44100, 48000, 11025, 15999])
+def test_sinc_resample_equals_the_sum_over_all_taps(rate):
+    x = np.random.default_rng(rate).normal(size=150)
+    cutoff = min(1.0, 16000 / rate)
+    reach = int(np.ceil(16 / cutoff))
+    out = wav.resample_sinc(x, rate, 16000)
+    assert len(out) == wav.resampled_length(150, rate, 16000)
+    for j, got in enumerate(out):
+        dist = j * rate / 16000 - np.arange(150)
+        near = np.abs(dist) <= reach
+        window = np.i0(8.6 * np.sqrt(1 - (dist[near] / reach) ** 2)) / np.i0(8.6)
+        assert got == pytest.approx((x[near] * cutoff * np.sinc(cutoff * dist[near]) * window).sum(), abs=1e-9)

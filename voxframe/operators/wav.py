@@ -8,6 +8,8 @@ and partitions the work; nothing here touches more than one clip.
 from __future__ import annotations
 
 import struct
+from functools import lru_cache
+from math import gcd
 
 import numpy as np
 
@@ -109,37 +111,36 @@ def resample_linear(x: np.ndarray, rate: int, target: int) -> np.ndarray:
     return x[i0] + frac * (x[i1] - x[i0])
 
 
+@lru_cache(maxsize=32)
+def _sinc_filters(rate: int, target: int, half_width: int, beta: float) -> np.ndarray:
+    """One Kaiser-windowed sinc filter for each place between two samples that an output can fall on."""
+    cutoff = min(1.0, target / rate)
+    reach = int(np.ceil(half_width / cutoff))
+    phases = np.arange(target // gcd(rate, target), dtype=np.int64) * rate % target / target
+    dist = phases[:, None] - np.arange(-reach + 1, reach + 1)
+    window = np.i0(beta * np.sqrt(1.0 - np.clip(dist / reach, -1.0, 1.0) ** 2)) / np.i0(beta)
+    return cutoff * np.sinc(cutoff * dist) * np.where(np.abs(dist) <= reach, window, 0.0)
+
+
 def resample_sinc(x: np.ndarray, rate: int, target: int, half_width: int = 16,
                   beta: float = 8.6, block: int = 8192) -> np.ndarray:
     """Band-limited resampling with a Kaiser-windowed sinc kernel.
 
     The cut-off is the lower of the two Nyquist frequencies, so downsampling
     rejects aliases. ``half_width`` zero crossings are used on each side.
-    Output positions are those of :func:`resample_linear`; outputs are computed
-    in blocks so memory stays bounded for long clips.
+    Output positions are those of :func:`resample_linear`. They fall on few
+    places between samples, whose filters are computed once for each pair of
+    rates. Outputs are computed in blocks so memory stays bounded for long clips.
     """
-    n = len(x)
-    if rate == target or n == 0:
+    if rate == target or len(x) == 0:
         return x
-    x = x.astype(np.float64, copy=False)
-    m = resampled_length(n, rate, target)
-    cutoff = min(1.0, target / rate)
-    reach = int(np.ceil(half_width / cutoff))
-    taps = np.arange(-reach + 1, reach + 1, dtype=np.int64)
-    out = np.empty(m, dtype=np.float64)
-    for start in range(0, m, block):
-        j = np.arange(start, min(start + block, m), dtype=np.int64)
-        pos = j * rate / float(target)
-        base = np.floor(pos).astype(np.int64)
-        idx = base[:, None] + taps[None, :]
-        dist = pos[:, None] - idx
-        # Kaiser window evaluated at each (fractional) tap distance.
-        r = np.clip(dist / reach, -1.0, 1.0)
-        w = np.where(np.abs(dist) <= reach, np.i0(beta * np.sqrt(1.0 - r * r)) / np.i0(beta), 0.0)
-        kernel = cutoff * np.sinc(cutoff * dist) * w
-        valid = (idx >= 0) & (idx < n)
-        vals = np.where(valid, x[np.clip(idx, 0, n - 1)], 0.0)
-        out[start:start + len(j)] = (kernel * vals).sum(axis=1)
+    filters = _sinc_filters(rate, target, half_width, beta)
+    reach = filters.shape[1] // 2
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(x.astype(np.float64, copy=False), (reach - 1, reach + 1)), 2 * reach)
+    out = np.empty(resampled_length(len(x), rate, target))
+    for start in range(0, len(out), block):
+        j = np.arange(start, min(start + block, len(out)), dtype=np.int64)
+        out[start:start + len(j)] = np.einsum("jk,jk->j", around[j * rate // target], filters[j % len(filters)])
     return out
 
 
