@@ -208,6 +208,18 @@ def leaks(spark, docs, items):
     return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items, ["doc_id"]).collect()}
 
 
+def test_leaks_are_found_in_any_case_and_beside_a_changed_copy(spark):
+    item = "Tom has 12 apples and 12 pears. Tom gives 5 of them to Anna. How many apples does Tom have left?"
+    changed = item.replace("12 pears", "13 pears")
+    docs = [item.lower(), item.upper(), f"{item} Then something else follows. {changed}", f"{changed} Then again. {item}", changed]
+    assert leaks(spark, docs, [item]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
+
+
+def test_nothing_leaks_from_or_into_empty_tables(spark):
+    assert leaks(spark, [], ["What is the capital of Australia, and who lives there now?"]) == set()
+    assert leaks(spark, ["What is the capital of Australia, and who lives there now?"], []) == set()
+
+
 def test_leaks_are_found_with_names_that_start_sentences_and_numbers_tied_to_units(spark):
     filler = prose(random.Random(12), 60)
     items = ["Tom has 12 apples. Tom gives 5 to Anna. How many apples does Tom have left?",

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.llm.text import words
+from voxframe.session import run_folder
 
 WINDOW = 8
 MIN_SHARE = 0.5
@@ -111,18 +112,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     windows found) and ``changed_slots`` (distinct slot values that differ).
     Windows made of placeholders by more than half identify nothing and are
     left out; items without any other window are found where they stand
-    unchanged. Null texts leak nothing; repeated rows are reported once;
-    repeated items are reported by their ids.
+    unchanged. An item that a document holds in several pieces is reported if the slots of any
+    piece agree. Null texts leak nothing; repeated rows are reported once, null ids
+    like any other; repeated items are reported by their ids.
     """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "benchmark_leaks")
+    # Texts in small or in capital letters only have no names, so each item also has a form without them.
+    forms = F.array_distinct(F.array(template(F.col("item_text")), template(F.lower("item_text"))))
     items = (benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull())
              .select(F.col(item_col).alias("item_id"), untied(F.col(item_text_col)).alias("item_text")).distinct()
-             .withColumn("item_words", words(template(F.col("item_text")))))
+             .select("item_id", "item_text", F.explode(forms).alias("form"))
+             .select("item_id", F.xxhash64("item_text", "form").alias("form"), "item_text", words(F.col("form")).alias("item_words")))
     telling = F.filter(F.transform(_windows("item_words", window), lambda h, i: F.struct(i.alias("item_at"), h.alias("h"))),
                        lambda w: F.size(F.filter(F.slice("item_words", w["item_at"] + 1, F.lit(window)), _is_slot))
                        <= window // 2)
     items = items.withColumn("windows", F.coalesce(telling, F.array().cast("array<struct<item_at:int,h:bigint>>")))
-    places = items.select("item_id", F.posexplode("windows").alias("nth", "w")).select("w.h", "item_id", "w.item_at", "nth")
-    totals = places.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
+    places = items.select("item_id", "form", F.posexplode("windows").alias("nth", "w")).select(
+        "w.h", "item_id", "form", "w.item_at", "nth")
+    totals = places.groupBy("item_id", "form").agg(F.count_distinct("item_at").alias("n_windows"))
     if places.count() <= MAX_BROADCAST_WINDOWS:
         places = F.broadcast(places)
 
@@ -131,26 +138,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
              .select(key, words(template(untied(F.col(text_col)))).alias("doc_words"))
              .select("doc", F.posexplode(_windows("doc_words", window)).alias("doc_at", "h"))
              .join(places, "h")
-             .groupBy("doc", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+             .groupBy("doc", "item_id", "form", (F.col("doc_at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set(F.struct("nth", "item_at")).alias("at"))
              .withColumn("piece", F.struct(_longest_piece(F.col("at"), window).alias("longest"), F.size("at").alias("n"), "shift",
                                            F.array_min("at.item_at").alias("first"),
                                            (F.array_max("at.item_at") + window).alias("end")))
-             .groupBy("doc", "item_id")
+             .groupBy("doc", "item_id", "form")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at.item_at")))).alias("n_found"),
-                  F.max("piece").alias("piece"))
-             .join(totals, "item_id")
+                  F.max("piece").alias("best"), F.collect_list("piece").alias("pieces"))
+             .join(totals, ["item_id", "form"])
              .withColumn("window_share", F.col("n_found") / F.col("n_windows"))
-             .where((F.col("window_share") >= min_share) | (F.col("piece.longest") >= long_excerpt))
-             .select("doc", "item_id", "window_share", "piece.shift", "piece.first", "piece.end"))
-
-    whole = items.where(F.size("windows") == 0)
+             .where((F.col("window_share") >= min_share) | (F.col("best.longest") >= long_excerpt)))
+    # A document may hold an item as it is and changed: each piece that is a leak by itself is checked.
+    alone = F.filter("pieces", lambda p: (p["longest"] >= long_excerpt) | (p["n"] >= min_share * F.col("n_windows"))
+                     | (p == F.col("best")))
+    (found.select("doc", "item_id", "form", "window_share", F.explode(alone).alias("piece"))
+     .select("doc", "item_id", "form", "window_share", "piece.shift", "piece.first", "piece.end")
+     .write.parquet(f"{folder}/found"))
+    found = spark.read.parquet(f"{folder}/found")
+
+    whole = items.where(F.size("windows") == 0).select("item_id", "item_text").distinct()
     texts = docs.select(key, F.col(text_col).alias("doc_text")).where("doc_text is not null")
-    aligned = (found.join(items.drop("windows"), "item_id").join(texts, "doc")
-               .withColumn("doc_text", untied(F.col("doc_text")))
-               .withColumn("doc_words", words(template(F.col("doc_text"))))
-               .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "doc_words",
-                       words(F.col("item_text")).alias("item_raw"), words(F.col("doc_text")).alias("doc_raw")))
+    # Written, so that the texts of the few documents found are brought into template form once.
+    (found.join(items.drop("windows"), ["item_id", "form"]).join(texts, "doc")
+     .withColumn("doc_text", untied(F.col("doc_text")))
+     .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", words(F.col("item_text")).alias("item_raw"),
+             words(template(F.col("doc_text"))).alias("doc_words"), words(F.col("doc_text")).alias("doc_raw"))
+     .write.parquet(f"{folder}/aligned"))
+    aligned = spark.read.parquet(f"{folder}/aligned")
 
     def value(word: Column) -> Column:
         return F.lower(F.regexp_replace(word, "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$", ""))
