@@ -1,22 +1,20 @@
 """Removing every long byte string that already occurred earlier in the corpus.
 
-A suffix array of the corpus would tell which strings repeat. This job sorts
-only as much of it as that takes, by bucket-pointer refinement:
+A suffix array of the corpus would tell which strings repeat, but takes many
+times the corpus to build. This job compares hashes of strings that it picks by
+their content:
 
 1. Each text keeps pointers to some of its q-grams: those with the smallest
    hash in some window of the wanted length. Equal windows keep equal
-   pointers, so no repeated string is missed. The q-gram is a pointer's first
-   bucket.
-2. A bucket is refined by sorting on the identifier of what surrounds the
-   q-gram, as far as any window through it can reach. All but the first
-   pointer of a refined bucket are repeats as a whole. Pointers alone in their
-   first bucket are done.
-3. Pointers that share a q-gram but not its surroundings are refined once
-   more, by the identifiers of the single windows through them. Windows that
+   pointers, so no repeated string is missed. Pointers with the same q-gram meet.
+2. They are compared by a hash of what surrounds the q-gram, as far as any
+   window through it can reach. Where surroundings are equal, all but the first
+   pointer are repeats as a whole. Pointers alone with their q-gram are done.
+3. Pointers that share a q-gram but not its surroundings are compared by the
+   hashes of the single windows through them. Windows that
    step 2 settled are not looked at again.
 
-Identifiers are hashes of the bytes, so they need no global ranks and every
-sort is an ordinary distributed one. Buckets are streamed, never held.
+Every sort is an ordinary distributed one. Groups are streamed, never held.
 """
 
 from __future__ import annotations
