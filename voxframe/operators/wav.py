@@ -8,7 +8,6 @@ and partitions the work; nothing here touches more than one clip.
 from __future__ import annotations
 
 import struct
-from functools import lru_cache
 from math import gcd
 
 import numpy as np
@@ -111,7 +110,10 @@ def resample_linear(x: np.ndarray, rate: int, target: int) -> np.ndarray:
     return x[i0] + frac * (x[i1] - x[i0])
 
 
-@lru_cache(maxsize=32)
+#: Filters by pair of rates. A plain dict, because functions wrapped in a cache don't travel to workers by value.
+_FILTERS: dict[tuple, np.ndarray] = {}
+
+
 def _sinc_filters(rate: int, target: int, half_width: int, beta: float) -> np.ndarray:
     """One Kaiser-windowed sinc filter for each place between two samples that an output can fall on."""
     cutoff = min(1.0, target / rate)
@@ -134,7 +136,10 @@ def resample_sinc(x: np.ndarray, rate: int, target: int, half_width: int = 16,
     """
     if rate == target or len(x) == 0:
         return x
-    filters = _sinc_filters(rate, target, half_width, beta)
+    key = (rate, target, half_width, beta)
+    if key not in _FILTERS:
+        _FILTERS[key] = _sinc_filters(*key)
+    filters = _FILTERS[key]
     reach = filters.shape[1] // 2
     around = np.lib.stride_tricks.sliding_window_view(np.pad(x.astype(np.float64, copy=False), (reach - 1, reach + 1)), 2 * reach)
     out = np.empty(resampled_length(len(x), rate, target))
