@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs. Arrow batches are kept small because a
 # decoded clip is far larger than its row in the listing; AQE coalesces the
@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
 }
 
 WORK_DIR_CONF = "spark.voxframe.workDir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "voxframe", **conf: str) -> SparkSession:
@@ -80,6 +81,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def write_step(df: DataFrame, folder: str) -> DataFrame:
+    """Write an intermediate table, free the disk its shuffles took, and read the table back.
+
+    Otherwise Spark keeps a finished step's shuffle files until the driver
+    happens to collect garbage, and a job of several steps fills the disks.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+    return spark.read.parquet(folder)
+
+
 def table_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """The standing folder of a table a job keeps for one corpus folder.
 
