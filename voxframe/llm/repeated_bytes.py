@@ -24,11 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.operators._shipping import ship_by_value
-from voxframe.session import run_folder
+from voxframe.session import run_folder, write_step
 
 LENGTH = 100
 GRAM = 32
@@ -244,11 +244,6 @@ def _sorted_buckets(rows: DataFrame, *deal_by: str) -> DataFrame:
     return rows.repartition(*deal_by).sortWithinPartitions("bucket", "sub", "doc", "at")
 
 
-def _free_shuffle_files(spark: SparkSession) -> None:
-    """Spark deletes a finished step's shuffle files once its plan is garbage collected on the driver."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
                    gram: int = GRAM, finish: Callable[[bytes], str] | None = None) -> DataFrame:
     """Cuts each byte that lies in a ``length``-byte string which also starts earlier.
@@ -264,19 +259,16 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and get the same answer each.
     """
     ship_by_value()
-    spark = df.sparkSession
     finish = finish or (lambda kept: kept.decode("utf-8", "replace"))
     # Rows with the same id are told apart in the upper bits of a place.
     variant = F.shiftleft(F.pmod(F.xxhash64(text_col), F.lit(1 << 22)), _AT_BITS)
     docs = df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"), variant.alias("base"),
                      F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     columns = "bucket long, sub long, doc long, at long"
-    folder = run_folder(spark, "repeated_bytes")
+    folder = run_folder(df.sparkSession, "repeated_bytes")
     pointers = docs.select("doc", "base", "text").where(F.octet_length("text") >= length)
-    (_sorted_buckets(pointers.mapInArrow(_pointer_rows(length, gram), columns), "bucket")
-     .mapInArrow(_refine(SURROUNDED, True), "doc long, at long, kind byte").write.parquet(f"{folder}/pointers"))
-    _free_shuffle_files(spark)
-    found = spark.read.parquet(f"{folder}/pointers")
+    found = write_step(_sorted_buckets(pointers.mapInArrow(_pointer_rows(length, gram), columns), "bucket")
+                       .mapInArrow(_refine(SURROUNDED, True), "doc long, at long, kind byte"), f"{folder}/pointers")
 
     def per_document(marks: DataFrame) -> DataFrame:
         low = F.col("at").bitwiseAND(F.lit((1 << _AT_BITS) - 1))
@@ -286,10 +278,9 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     unsettled = per_document(found).where(F.exists("marks", lambda m: m % 4 == OPEN))
     windows = (pointers.join(unsettled, ["doc", "base"]).select("doc", "base", "text", "marks")
                .mapInArrow(_window_rows(length, gram), columns))
-    (_sorted_buckets(windows, "bucket", "sub").mapInArrow(_refine(WINDOW, False), "doc long, at long, kind byte")
-     .write.parquet(f"{folder}/windows"))
-    _free_shuffle_files(spark)
-    marks = found.where(F.col("kind") != OPEN).unionAll(spark.read.parquet(f"{folder}/windows"))
+    repeats = write_step(_sorted_buckets(windows, "bucket", "sub")
+                         .mapInArrow(_refine(WINDOW, False), "doc long, at long, kind byte"), f"{folder}/windows")
+    marks = found.where(F.col("kind") != OPEN).unionAll(repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
