@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from voxframe.operators.batching import assign_batches, group_by_length, pad_to_batch
 from voxframe.operators.ordering import number_within
-from voxframe.operators import sampling
+from voxframe.operators import ordering, sampling
 from voxframe.operators.sampling import sample_rows, sample_with_replacement, take_first
 
 
@@ -23,6 +23,17 @@ def test_numbering_is_dense_and_independent_of_partitioning(spark):
             assert [got[(split, ln)] for ln in ordered] == list(range(len(ordered)))
 
 
+def test_many_groups_are_numbered_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(900).selectExpr("if(id < 300, 0, id % 200) as g", "id as k")
+    numbered = number_within(rows, ["g"], ["k"], "n")
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+    places = {}
+    for r in sorted(numbered.collect(), key=lambda r: r.k):
+        places.setdefault(r.g, []).append(r.n)
+    assert len(places) == 200 and all(p == list(range(len(p))) for p in places.values())
+
+
 def test_assign_batches_covers_each_row_once_per_epoch(spark):
     keys = _keys(spark)
     plan = assign_batches(keys, batch_size=8, epochs=3, seed=42).collect()

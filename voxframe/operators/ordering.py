@@ -4,8 +4,8 @@
 task, which fails when a group (a split, an epoch) is most of the corpus.
 Here rows are range-partitioned on ``(group, order)``, numbered locally in
 each partition, and shifted by the counts of the earlier partitions. The
-offset table has at most one row per (partition, group) pair, so it is
-bounded by the partition count plus the group count and is broadcast. The
+offset table has as many rows as there are partitions and groups. It is
+broadcast when those are few, and joined by a shuffle when groups are many. The
 range-partitioned rows are checkpointed once, so both passes over them see
 the same partitions.
 """
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from voxframe.session import checkpoint_dir
 
+#: Offset tables of more rows than this (a few MB) are not broadcast.
+MAX_BROADCAST_ROWS = 50_000
+
 
 def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
                   name: str = "number", num_partitions: int | None = None) -> DataFrame:
@@ -43,10 +46,11 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
     # Rows of one group inside a partition are contiguous, so the local
     # position is the distance from the group's first id in that partition.
     counts = (tagged.groupBy("_part", *group_cols)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).checkpoint())
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets.select("_part", *group_cols, "_offset", "_first")),
-                           ["_part", *group_cols])
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select("_part", *group_cols, "_offset", "_first"))
+    few = counts.count() <= MAX_BROADCAST_ROWS
+    numbered = tagged.join(F.broadcast(offsets) if few else offsets.hint("merge"), ["_part", *group_cols])
     return (numbered.withColumn(name, (F.col("_offset") + (F.col("_mid") - F.col("_first"))).cast("long"))
             .drop("_part", "_mid", "_offset", "_first"))
