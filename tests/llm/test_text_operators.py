@@ -265,6 +265,17 @@ def test_shards_hold_every_row_once_in_random_order(spark):
     assert sharding.write_shards(df.limit(0), 8).count() == 0
 
 
+def test_a_row_repeated_endlessly_is_dealt_over_all_buckets(spark):
+    same = spark.range(100_000).selectExpr("1L as doc_id", "'same' as text", "cast(null as int) as extra")
+    other = spark.createDataFrame([(2, "x", k) for k in range(40)], same.schema)
+    dealt = sharding.write_shards(same.unionAll(other), 8, bucket_bytes=200_000)
+    assert {r.shard: r.n for r in dealt.groupBy("shard").agg(F.count("*").alias("n")).collect()} == dict.fromkeys(range(8), 12_505)
+    assert sorted(r.row.extra for r in dealt.where("row.doc_id = 2").collect()) == list(range(40))
+    keyed = same.select(F.struct("*").alias("row"), F.lit(1).alias("_key_1"), F.lit(2).alias("_key_2"), F.lit(68).alias("_bytes"))
+    copies = sharding._number_repeats(keyed, 200_000).agg(F.countDistinct("_copy"), F.min("_copy"), F.max("_copy"), F.count("*"))
+    assert tuple(copies.first()) == (100_000, 0, 99_999, 100_000)
+
+
 def test_crc_of_utf8_is_unsigned(spark):
     row = spark.createDataFrame([("é",)], "text string").select(F.crc32("text")).first()
     assert row[0] == zlib.crc32("é".encode())

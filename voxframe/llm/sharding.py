@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxframe.operators._shipping import ship_by_value
-from voxframe.session import run_folder
+from voxframe.session import checkpoint_dir, run_folder
 
 BUCKET_BYTES = 16 * 1024 * 1024
 SEED = 20_240_601
+#: Names of the 128-bit hash of a whole row.
+ROW_KEYS = ("_key_1", "_key_2")
+#: Repeats that one task writes out together.
+_RUN = 1000
 
 
 def _shuffle_bucket(seed: int):
     def shuffled(bucket: pa.Table) -> pa.Table:
         """Fisher-Yates over the rows, put in a fixed order first so that retries agree."""
-        rows = bucket.sort_by([("_key", "ascending")])
+        rows = bucket.sort_by([(name, "ascending") for name in (*ROW_KEYS, "_copy")])
         number = rows["_bucket"][0].as_py()
         order = np.random.Generator(np.random.PCG64([seed, number])).permutation(len(rows))
         places = np.arange(len(rows), dtype=np.int64) + rows["_offset"][0].as_py()
@@ -35,25 +39,50 @@ def _shuffle_bucket(seed: int):
     return shuffled
 
 
-def write_shards(df: DataFrame, n_shards: int, text_col: str = "text", id_col: str = "doc_id",
-                 seed: int = SEED, bucket_bytes: int = BUCKET_BYTES, folder: str | None = None) -> DataFrame:
+def _number_repeats(rows: DataFrame, bucket_bytes: int) -> DataFrame:
+    """Adds ``_copy``, which tells apart the repeats of rows that would otherwise fill a bucket.
+
+    Such rows are counted and written out anew, so it matters not which of
+    the equal rows is which. There are fewer such rows than buckets, so their
+    keys may be broadcast, like the buckets' offsets.
+    """
+    hot = (rows.groupBy(*ROW_KEYS).agg(F.count(F.lit(1)).alias("_n"), F.max("_bytes").alias("_bytes"))
+           .where((F.col("_n") > 1) & (F.col("_n") * F.col("_bytes") > bucket_bytes))
+           .select(*ROW_KEYS).checkpoint())
+    single = rows.join(F.broadcast(hot), list(ROW_KEYS), "left_anti")
+    counted = (rows.join(F.broadcast(hot), list(ROW_KEYS), "left_semi").groupBy(*ROW_KEYS)
+               .agg(F.first("row").alias("row"), F.count(F.lit(1)).alias("_n")))
+    runs = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_RUN).cast("long"))))
+    numbers = F.sequence("_from", F.least(F.col("_from") + _RUN, F.col("_n")) - 1)
+    repeated = runs.repartition(*ROW_KEYS, "_from").withColumn("_copy", F.explode(numbers))
+    columns = ["row", *ROW_KEYS, "_copy"]
+    return single.withColumn("_copy", F.lit(0).cast("long")).select(columns).unionAll(repeated.select(columns))
+
+
+def write_shards(df: DataFrame, n_shards: int, text_col: str = "text", seed: int = SEED,
+                 bucket_bytes: int = BUCKET_BYTES, folder: str | None = None) -> DataFrame:
     """Write ``df`` as shuffled shards and read them back.
 
     The result has ``row`` (the input row, whatever its columns are called),
     ``shard`` (0 to ``n_shards - 1``) and ``slot`` (its place in the shard,
     gapless from 0). The files lie in one folder per shard under ``folder``,
-    by default a new one in the shared work folder. Null ids and texts,
-    repeated rows and copies are rows like any others; an empty table gives
-    an empty result with the same columns.
+    by default a new one in the shared work folder. Rows are dealt by a hash of
+    all their columns but maps. Null ids and texts and copies are rows like any
+    others, and a row that is repeated very often is dealt over all buckets.
+    An empty table gives an empty result with the same columns.
     """
     ship_by_value()
     spark = df.sparkSession
-    key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+    checkpoint_dir(spark)
+    hashed = [df[f"`{f.name}`"] for f in df.schema if "map<" not in f.dataType.simpleString()]
+    keys = {name: F.xxhash64(F.lit(seed + k), *hashed) for k, name in enumerate(ROW_KEYS)}
     row_bytes = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)) + 64
     total = df.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
     n_buckets = max(1, -(-total // bucket_bytes))
-    scattered = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), key.alias("_key"))
-    scattered = scattered.withColumn("_bucket", F.pmod("_key", F.lit(n_buckets)))
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
+                     *[key.alias(name) for name, key in keys.items()], row_bytes.cast("long").alias("_bytes"))
+    scattered = _number_repeats(rows, bucket_bytes).withColumn(
+        "_bucket", F.pmod(F.xxhash64(ROW_KEYS[0], "_copy"), F.lit(n_buckets)))
     # One number per bucket comes to the driver: a few bytes for each bucket_bytes of corpus.
     counts = scattered.groupBy("_bucket").count().toPandas().sort_values("_bucket")
     n_rows = int(counts["count"].sum())
