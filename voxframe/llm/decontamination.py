@@ -122,7 +122,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     items = (benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull())
              .select(F.col(item_col).alias("item_id"), untied(F.col(item_text_col)).alias("item_text")).distinct()
              .select("item_id", "item_text", F.explode(forms).alias("form"))
-             .select("item_id", F.xxhash64("item_text", "form").alias("form"), "item_text", words(F.col("form")).alias("item_words")))
+             .select("item_id", F.xxhash64("item_text", "form").alias("form"), "item_text", words(F.col("form")).alias("item_words"),
+                     words(template(F.col("item_text"))).alias("named")))
+    lost_names = F.filter(F.transform("named", lambda w, i: F.when((w == NAME) & (F.get("item_words", i) != NAME), i)),
+                          lambda i: i.isNotNull())
+    items = items.withColumn("lost_names", lost_names).drop("named")
     telling = F.filter(F.transform(_windows("item_words", window), lambda h, i: F.struct(i.alias("item_at"), h.alias("h"))),
                        lambda w: F.size(F.filter(F.slice("item_words", w["item_at"] + 1, F.lit(window)), _is_slot))
                        <= window // 2)
@@ -162,10 +166,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     # Written, so that the texts of the few documents found are brought into template form once.
     (found.join(items.drop("windows"), ["item_id", "form"]).join(texts, "doc")
      .withColumn("doc_text", untied(F.col("doc_text")))
-     .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", words(F.col("item_text")).alias("item_raw"),
+     .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "lost_names", words(F.col("item_text")).alias("item_raw"),
              words(template(F.col("doc_text"))).alias("doc_words"), words(F.col("doc_text")).alias("doc_raw"))
      .write.parquet(f"{folder}/aligned"))
-    aligned = spark.read.parquet(f"{folder}/aligned")
+    # Where a text does have names, only the form with names tells whether they are consistent.
+    aligned = spark.read.parquet(f"{folder}/aligned").where(
+        ~F.exists("lost_names", lambda i: F.coalesce(F.get("doc_words", i + F.col("shift")) == NAME, F.lit(False))))
 
     def value(word: Column) -> Column:
         return F.lower(F.regexp_replace(word, "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$", ""))
