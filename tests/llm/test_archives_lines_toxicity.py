@@ -104,11 +104,14 @@ def test_alignment_keeps_order_and_matches_equal_lines():
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    """Letters added, left out or replaced, and neighbours swapped."""
+    row, last = list(range(len(b) + 1)), None
     for i, x in enumerate(a, 1):
-        row, last = [i], row
+        row, last, before = [i], row, last
         for j, y in enumerate(b, 1):
             row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+            if i > 1 and j > 1 and a[i - 2] == y and x == b[j - 2]:
+                row[-1] = min(row[-1], before[j - 2] + 1)
     return row[-1]
 
 
@@ -118,6 +121,7 @@ def test_automaton_accepts_exactly_the_words_one_edit_away():
     rng = random.Random(2)
     words = {"".join(rng.choice("abcdez") for _ in range(rng.randint(1, 8))) for _ in range(3000)}
     words |= {t.text[:i] + c + t.text[i + k:] for t in terms for i in range(6) for c in ("", "a", "e", "z") for k in (0, 1)}
+    words |= {t.text[:i] + t.text[i:i + 2][::-1] + t.text[i + 2:] for t in terms for i in range(5)}
     classes = automaton.letter_classes()
     for word in words - {""}:
         start, term, edits = automaton.find(classes[np.frombuffer(f" {word} ".encode("utf-32-le"), np.uint32)])
@@ -167,4 +171,23 @@ def test_inflected_terms_may_be_misspelled_and_short_ones_are_learned(spark):
     terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
     texts = ["a gornkel", "a grnkel", "a gronkelhood", "zub", "zubb", "river"]
     finds = toxicity.count_finds(texts, toxicity.Automaton(terms))
-    assert [(f.exact, f.misspelled) for f in finds] == [(0, 0), (0, 1), (1, 0), (1, 0), (0, 0), (0, 0)]
+    assert [(f.exact, f.misspelled) for f in finds] == [(0, 1), (0, 1), (1, 0), (1, 0), (0, 0), (0, 0)]
+
+
+# The terms are invented for the test.
+def test_terms_of_any_script_are_learned_and_found(spark):
+    rng = random.Random(8)
+    prose = lambda: "".join(chr(rng.randrange(0x5000, 0x9000)) for _ in range(20))
+    rows = [(f"{prose()}笨瓜{prose()}" if i % 2 else prose(), i % 2) for i in range(80)]
+    rows += [(f"{line(rng)} 고롱켈루 {line(rng)}" if i % 2 else line(rng), i % 2) for i in range(80)]
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    finds = toxicity.count_finds([prose() + "笨瓜" + prose(), "a 고롱켈루 b", prose(), line(rng)], toxicity.Automaton(terms))
+    assert [f.exact for f in finds] == [1, 1, 0, 0]
+
+
+def test_all_telling_words_are_learned_however_many(spark):
+    # 2,500 invented terms, each in three toxic texts.
+    words = ["q" + "".join("bcdfghjklm"[int(d)] for d in f"{k:04d}") for k in range(2500)]
+    rows = [(" ".join(words[k::60]) + f" {copy}", 1) for k in range(60) for copy in range(3)] + [("river", 0)] * 9
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert all(any(w == t.text or t.is_stem and w.startswith(t.text) for t in terms) for w in words)

@@ -2,7 +2,7 @@
 
 The terms form a trie. Intersecting it with Levenshtein automata gives one
 deterministic automaton that accepts every term and every misspelling one edit
-away. It runs over all words of many texts at once. Around each find a context
+away: a letter added, left out or replaced, or two neighbours swapped. It runs over all words of many texts at once. Around each find a context
 window tells quotation and reporting from direct abuse. A logistic model,
 fitted on labelled documents, weighs the finds.
 """
@@ -21,12 +21,14 @@ from voxframe.operators._shipping import ship_by_value
 
 #: Upper bound (in expectation) on the labelled documents that lexicon and weights are fitted on.
 MAX_FIT_DOCS = 20_000
-#: The fitted lexicon keeps the best-supported forms up to this number.
-MAX_FORMS = 2_000
 STEM_LETTERS = (4, 5, 6)
 #: Terms of at least this length may be misspelled by one edit.
 MIN_FUZZY_LETTERS = 5
 CONTEXT = 48
+#: Scripts written without spaces: a term may begin at any letter, and runs of so many letters are learned.
+UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}"
+UNSPACED_CODES = (0x3040, 0xA000)
+UNSPACED_LETTERS = (2, 3)
 
 #: Digits that stand in for letters in disguised spellings.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -37,6 +39,7 @@ ADDRESSING = ("you", "your", "du", "dich", "dein", "ihr", "tu", "toi", "vous", "
 
 _SEPARATOR, _OTHER, _FIRST_LETTER = 0, 1, 2
 _DEAD, _START = 0, 1
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
 
 
 @dataclass(frozen=True)
@@ -87,11 +90,17 @@ class Automaton:
         def step(places: frozenset, letter: int) -> set[tuple[int, int]]:
             out = set()
             for node, edits in places:
+                if edits > 1:  # Of two swapped letters the second was read; the first must follow.
+                    if letter == edits:
+                        out.add((node, 1))
+                    continue
                 if letter in children[node]:
                     out.add((children[node][letter], edits))
                 if not edits and budget[node]:
                     out.add((node, 1))
                     out |= {(child, 1) for child in children[node].values() if budget[child]}
+                    out |= {(children[child][letter], skipped) for skipped, child in children[node].items()
+                            if letter != skipped and letter in children[child] and budget[children[child][letter]]}
             return out
 
         numbers, rows, queue = {frozenset(): _DEAD, close({(0, 0)}): _START}, [], [frozenset(), close({(0, 0)})]
@@ -115,8 +124,8 @@ class Automaton:
         self.table = np.array(rows, np.int32)
 
     def letter_classes(self) -> np.ndarray:
-        """Class of every code point below 0x3000; any higher one counts as a foreign letter."""
-        out = np.array([_OTHER if chr(c).isalpha() else _SEPARATOR for c in range(0x3000)], np.uint8)
+        """Class of every code point of the basic plane; any higher one counts as a foreign letter."""
+        out = np.where(_LETTERS, _OTHER, _SEPARATOR).astype(np.int32)
         for c, number in self.classes.items():
             if ord(c) < len(out):
                 out[ord(c)] = number
@@ -124,9 +133,15 @@ class Automaton:
             out[ord(digit)] = self.classes.get(letter, _OTHER)
         return out
 
-    def find(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, term number and edits of every find. All words advance letter by letter together."""
-        at = np.flatnonzero((classes[1:] != _SEPARATOR) & (classes[:-1] == _SEPARATOR)) + 1
+    def find(self, classes: np.ndarray, unspaced: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, term number and edits of every find. All words advance letter by letter together.
+
+        ``unspaced`` marks letters that start a word wherever they stand.
+        """
+        begins = classes[:-1] == _SEPARATOR
+        if unspaced is not None:
+            begins |= unspaced[1:]
+        at = np.flatnonzero((classes[1:] != _SEPARATOR) & begins) + 1
         start, state, found = at, np.full(len(at), _START, np.int32), []
         while len(at):
             state = self.table[state, classes[at]]
@@ -173,7 +188,7 @@ def count_finds(texts: list[str | None], automaton: Automaton, block_chars: int
         classes = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], _OTHER)
         starts = np.cumsum([1] + [len(t) + 1 for t in block])
         counts = np.zeros((len(block), 4), np.int64)
-        place, _, edits = automaton.find(classes)
+        place, _, edits = automaton.find(classes, (codes >= UNSPACED_CODES[0]) & (codes < UNSPACED_CODES[1]))
         owner = np.searchsorted(starts, place, side="right") - 1
         for p, row, e in zip(place.tolist(), owner.tolist(), edits.tolist()):
             quoted, addressed = _context(block[row], p - int(starts[row]))
@@ -194,7 +209,8 @@ def count_finds(texts: list[str | None], automaton: Automaton, block_chars: int
 def learn_lexicon(labelled: DataFrame) -> list[Term]:
     """Terms that set toxic texts apart, from rows (text, label) with label 0 or 1.
 
-    Forms are whole words and word beginnings. One counts when at least three
+    Forms are whole words, word beginnings, and short runs of letters in scripts
+    written without spaces. One counts when at least three
     toxic texts (and one in a hundred) hold it and its share among clean texts
     is below a tenth of that. A word is preferred to its beginning when it
     explains most of the beginning's finds. Long words also stay beside their
@@ -207,7 +223,9 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
         return F.transform(longer, lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
 
     stems = [beginnings(n) for n in STEM_LETTERS]
-    forms = (labelled.distinct().select("label", word.alias("words"))
+    stems += [F.transform(F.regexp_extract_all("text", F.lit(f"(?=([{UNSPACED}]{{{n}}}))"), F.lit(1)),
+                          lambda run: F.concat(run, F.lit("*"))) for n in UNSPACED_LETTERS]
+    forms = (labelled.distinct().select("label", "text", word.alias("words"))
              .select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("form")))
     sizes = {r["label"]: r["n"] for r in labelled.distinct().groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), max(1, sizes.get(0, 0))
@@ -217,7 +235,7 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
         F.count(F.lit(1)).alias("clean"))
     telling = (frequent.join(among_clean, "form", "left").na.fill(0, ["clean"])
                .where(F.col("clean") / clean * 10 <= F.col("toxic") / max(1, toxic))
-               .orderBy(F.desc("toxic"), "form").limit(MAX_FORMS).collect())
+               .orderBy(F.desc("toxic"), "form").collect())
     counts = {r["form"]: r["toxic"] for r in telling}
     words = [f for f in counts if not f.endswith("*")]
     terms: list[Term] = []
