@@ -16,6 +16,17 @@ def test_publish_replaces_atomically_and_never_deletes(spark, scratch_dir):
     assert os.path.isdir(first.replace("file:", "")) and first != second
 
 
+def _in_folders(spark, source, to, *tables):
+    """The corpus with these tables as folders of several files."""
+    os.makedirs(to)
+    for name in os.listdir(source):
+        if name.removesuffix(".parquet") in tables:
+            spark.read.parquet(f"{source}/{name}").repartition(3).write.parquet(f"{to}/{name}")
+        else:
+            os.symlink(f"{source}/{name}", f"{to}/{name}")
+    return to
+
+
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -53,3 +64,11 @@ def test_streamed_transcoding_equals_batch_transcoding(spark, sf001, scratch_dir
     assert _rows(batch, cols) == _rows(streamed, cols)
     rerun = cache_jobs.transcode_corpus(spark, sf001, cache_dir=os.path.join(scratch_dir, "cache"))
     assert _rows(rerun, cols) == _rows(batch, cols)
+
+
+def test_clips_in_a_folder_of_files_are_audited(spark, sf001, scratch_dir):
+    parts = _in_folders(spark, sf001, f"{scratch_dir}/parts", "clips")
+    cols = ["day", "clips", "decoded", "empty_file", "truncated", "undecodable"]
+    one, many = (_rows(streaming.stream_clip_audit(spark, d, work=f"{scratch_dir}/{i}"), cols)
+                 for i, d in enumerate([sf001, parts]))
+    assert one == many and sum(r[1] for r in many) == spark.read.parquet(f"{sf001}/clips.parquet").count()
