@@ -72,3 +72,11 @@ def test_clips_in_a_folder_of_files_are_audited(spark, sf001, scratch_dir):
     one, many = (_rows(streaming.stream_clip_audit(spark, d, work=f"{scratch_dir}/{i}"), cols)
                  for i, d in enumerate([sf001, parts]))
     assert one == many and sum(r[1] for r in many) == spark.read.parquet(f"{sf001}/clips.parquet").count()
+
+
+def test_transcripts_in_a_folder_of_files_are_merged(spark, sf001, scratch_dir):
+    parts = _in_folders(spark, sf001, f"{scratch_dir}/parts", "transcripts")
+    cols = ["run_id", "path", "transcript_id", "hypothesis", "decoded_at"]
+    one, many = (_rows(streaming.stream_latest_transcripts(spark, d, work=f"{scratch_dir}/{i}"), cols)
+                 for i, d in enumerate([sf001, parts]))
+    assert one == many != []
