@@ -80,3 +80,11 @@ def test_transcripts_in_a_folder_of_files_are_merged(spark, sf001, scratch_dir):
     one, many = (_rows(streaming.stream_latest_transcripts(spark, d, work=f"{scratch_dir}/{i}"), cols)
                  for i, d in enumerate([sf001, parts]))
     assert one == many != []
+
+
+def test_clips_in_a_folder_of_files_are_transcoded(spark, sf001, scratch_dir):
+    parts = _in_folders(spark, sf001, f"{scratch_dir}/parts", "clips", "utterances", "converted_clips")
+    cols = ["split", "line_no", "wav_file", "was_cached"]
+    one, many = (_rows(streaming.stream_transcode_clips(spark, d, work=f"{scratch_dir}/{i}"), cols)
+                 for i, d in enumerate([sf001, parts]))
+    assert one == many != []
