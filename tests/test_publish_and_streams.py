@@ -88,3 +88,11 @@ def test_clips_in_a_folder_of_files_are_transcoded(spark, sf001, scratch_dir):
     one, many = (_rows(streaming.stream_transcode_clips(spark, d, work=f"{scratch_dir}/{i}"), cols)
                  for i, d in enumerate([sf001, parts]))
     assert one == many != []
+
+
+def test_frame_scores_in_a_folder_of_files_are_judged(spark, sf001, scratch_dir):
+    parts = _in_folders(spark, sf001, f"{scratch_dir}/parts", "emissions", "utterances")
+    cols = ["run_id", "utterances", "errors", "ref_words", "wer"]
+    one, many = (_rows(streaming.stream_wer_by_run(spark, d, work=f"{scratch_dir}/{i}"), cols)
+                 for i, d in enumerate([sf001, parts]))
+    assert one == many != []
