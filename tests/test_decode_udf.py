@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.wavs import wav_bytes
+from voxframe.operators import decode, wav
 from voxframe.operators.decode import audio_decoder, mono_16k
 
 
@@ -58,3 +60,16 @@ def test_normalized_decode_has_zero_mean(spark):
     # The 1e-7 added to the variance matters for quiet clips such as this ramp.
     expected_sd = np.sqrt(raw.var() / (raw.var() + 1e-7))
     assert abs(x.mean()) < 1e-5 and abs(x.std() - expected_sd) < 1e-5
+
+
+def _parts(udf, values) -> list[int]:
+    """How many rows each result has that a worker hands back for one batch."""
+    return [len(part) for part in udf.func(iter([values]))]
+
+
+#: Made-up clips whose decoded samples take 10 MB each.
+LONG = pa.array([wav_bytes(np.zeros(2_500_000, np.int16))] * 3)
+
+
+def test_pcm_samples_of_a_batch_are_not_held_together():
+    assert _parts(decode._decoder_udf("pcm", False, None, "linear", False, True, wav.parse_wav), LONG) == [1, 1, 1]
