@@ -73,3 +73,7 @@ LONG = pa.array([wav_bytes(np.zeros(2_500_000, np.int16))] * 3)
 
 def test_pcm_samples_of_a_batch_are_not_held_together():
     assert _parts(decode._decoder_udf("pcm", False, None, "linear", False, True, wav.parse_wav), LONG) == [1, 1, 1]
+
+
+def test_unit_samples_of_a_batch_are_not_held_together():
+    assert _parts(decode._decoder_udf("unit", False, None, "linear", False, True, wav.parse_wav), LONG) == [1, 1, 1]
