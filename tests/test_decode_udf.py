@@ -82,3 +82,8 @@ def test_unit_samples_of_a_batch_are_not_held_together():
 def test_resampled_clips_of_a_batch_are_not_held_together():
     short = pa.array([wav_bytes(np.zeros(1_250_000, np.int16), rate=8000)] * 3)
     assert _parts(decode._decoder_udf("unit", True, 16000, "sinc", False, True, wav.parse_wav), short) == [1, 1, 1]
+
+
+def test_normalized_waveforms_of_a_batch_are_not_held_together():
+    waves = pa.array([np.zeros(2_500_000, np.float32)] * 3, pa.list_(pa.float32()))
+    assert _parts(decode._normalizer_udf(), waves) == [1, 1, 1]
