@@ -236,6 +236,25 @@ def test_different_numbers_may_become_equal_but_different_names_may_not(spark):
     assert leaks(spark, docs, [item]) == {(0, 0)}
 
 
+def test_texts_are_looked_up_again_only_for_ids_that_several_share(spark, monkeypatch):
+    item = "Tom has 12 apples and 12 pears. Tom gives 5 of them to Anna. How many apples does Tom have left?"
+    changed = item.replace("12 pears", "13 pears")
+    passes, with_words = [], decontamination._with_words
+    monkeypatch.setattr(decontamination, "_with_words", lambda docs: passes.append(1) or with_words(docs))
+    items = spark.createDataFrame([(0, item)], "item_id long, text string")
+
+    def found(rows):
+        out = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items, ["doc_id"])
+        return sorted((str(r.doc_id), r.changed_slots) for r in out.collect())
+
+    own_ids = [(1, f"so {item}"), (1, f"so {item}"), (2, changed), (3, item[8:]), (4, None), (5, ""), (None, item.replace("Tom", "Ben"))]
+    assert found(own_ids) == [("1", 0), ("3", 0), ("None", 1)]
+    assert len(passes) == 1
+    # Every text of an id is held against the item, so another text without it settles the changed copy.
+    assert found([(1, item), (1, "x"), (2, changed), (2, "x"), (None, item), (None, "x")]) == [("1", 0), ("2", 0), ("None", 0)]
+    assert len(passes) == 3
+
+
 def test_short_items_and_long_excerpts_are_found(spark):
     rng = random.Random(13)
     filler, long = prose(rng, 60), prose(rng, 59).split()

op7_decontamination: bring the words beside a find along, leave texts in place

Symptom: The search for benchmark items shuffled 1.13 times its input, although few documents hold an item.
Evidence: Checking the names and numbers of 6,863 leaks joined them to all 256,410 texts by id; that exchange wrote 564 of 575 MB.
Fix: The pass that finds an item's windows also brings the words beside them, once per run of windows. Texts are looked up again only for ids that several texts share, or when the benchmark is too large to broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1042 -> 990 s, shuffle 0.70 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.22 GB, longest task 65 -> 90 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 6838 -> 6542 s, shuffle 7.03 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 12.14 GB, longest task 147 -> 158 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 0.6 GB of input CPU 462 -> 540 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 68 -> 71 MB.

@@ -6,7 +6,8 @@ document leaks an item when it holds enough of the item's windows, or a long
 piece of it, and its
 slots are filled consistently: equal values of the item stand for equal values
 of the document, and different names for different names. Different numbers may
-become equal, as small numbers often do.
+become equal, as small numbers often do. The words for that check come along
+with the windows found, so that whole texts stay where they are.
 
 Items that are too short for a window, or are mostly numbers and names, are
 looked up word by word as a whole.
@@ -19,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxframe.llm.text import words
+from voxframe.llm.text import text_key, words
 from voxframe.session import run_folder
 
 WINDOW = 8
 MIN_SHARE = 0.5
 #: So many words of an item in one piece are a leak, however long the item is.
 LONG_EXCERPT = 20
-#: Benchmarks with more windows than this are joined by a shuffle instead of a broadcast (24 bytes each).
+#: Benchmarks with more windows than this are joined by a shuffle instead of a broadcast (about 90 bytes each).
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 #: Placeholders come from the private use area, so that no text holds them by chance.
@@ -80,6 +81,12 @@ def _windows(text_words: str, window: int | Column) -> Column:
                                            lambda i: F.xxhash64(F.slice(text_words, i, window))))
 
 
+def _with_words(docs: DataFrame) -> DataFrame:
+    """``doc_text`` replaced by its words, in template form (``doc_words``) and as they are (``doc_raw``)."""
+    return (docs.withColumn("doc_text", untied(F.col("doc_text")))
+            .withColumns({"doc_words": words(template(F.col("doc_text"))), "doc_raw": words(F.col("doc_text"))}).drop("doc_text"))
+
+
 def _longest_piece(at: Column, window: int) -> Column:
     """Words in the longest piece that windows next to each other cover, from structs (nth, item_at)."""
     def extend(piece: Column, x: Column) -> Column:
@@ -131,25 +138,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
                        lambda w: F.size(F.filter(F.slice("item_words", w["item_at"] + 1, F.lit(window)), _is_slot))
                        <= window // 2)
     items = items.withColumn("windows", F.coalesce(telling, F.array().cast("array<struct<item_at:int,h:bigint>>")))
-    places = items.select("item_id", "form", F.posexplode("windows").alias("nth", "w")).select(
-        "w.h", "item_id", "form", "w.item_at", "nth")
+    places = items.select("item_id", "form", "windows", F.size("item_words").alias("item_size"),
+                          F.posexplode("windows").alias("nth", "w")).select(
+        "w.h", "item_id", "form", "w.item_at", "nth", "item_size", F.get("windows", F.col("nth") - 1).alias("before"))
     totals = places.groupBy("item_id", "form").agg(F.count_distinct("item_at").alias("n_windows"))
-    if places.count() <= MAX_BROADCAST_WINDOWS:
+    is_small = places.count() <= MAX_BROADCAST_WINDOWS
+    if is_small:
         places = F.broadcast(places)
 
     key = F.struct(*id_cols).alias("doc")
-    found = (docs.where(F.col(text_col).isNotNull())
-             .select(key, words(template(untied(F.col(text_col)))).alias("doc_words"))
-             .select("doc", F.posexplode(_windows("doc_words", window)).alias("doc_at", "h"))
+    texts = docs.select(key, F.col(text_col).alias("doc_text")).where("doc_text is not null")
+    windowed = _with_words(texts).withColumn("doc_windows", _windows("doc_words", window))
+    # The first window of each run brings the words beside the item. Windows that are shuffled themselves bring none.
+    start = F.greatest("shift", F.lit(0)) + 1
+    beside = F.struct(*[F.array_join(F.slice(c, start, F.col("item_size")), " ").alias(c) for c in ("doc_words", "doc_raw")])
+    goes_on = F.get("doc_windows", F.col("shift") + F.col("before.item_at")) == F.col("before.h")
+    excerpt = F.when(~F.coalesce(goes_on, F.lit(False)), beside) if is_small \
+        else F.lit(None).cast("struct<doc_words:string,doc_raw:string>")
+    # The outer form spares a filter on the number of windows, for which Spark would compute them again.
+    found = (windowed.select(*(windowed.columns if is_small else ["doc"]), F.posexplode_outer("doc_windows").alias("doc_at", "h"))
              .join(places, "h")
-             .groupBy("doc", "item_id", "form", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-             .agg(F.collect_set(F.struct("nth", "item_at")).alias("at"))
+             .withColumn("shift", F.col("doc_at") - F.col("item_at"))
+             .select("doc", "item_id", "form", "shift", "nth", "item_at", excerpt.alias("excerpt"))
+             .groupBy("doc", "item_id", "form", "shift")
+             .agg(F.collect_set(F.struct("nth", "item_at")).alias("at"), F.first("excerpt", ignorenulls=True).alias("excerpt"))
              .withColumn("piece", F.struct(_longest_piece(F.col("at"), window).alias("longest"), F.size("at").alias("n"), "shift",
                                            F.array_min("at.item_at").alias("first"),
-                                           (F.array_max("at.item_at") + window).alias("end")))
+                                           (F.array_max("at.item_at") + window).alias("end"), "excerpt"))
              .groupBy("doc", "item_id", "form")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at.item_at")))).alias("n_found"),
-                  F.max("piece").alias("best"), F.collect_list("piece").alias("pieces"))
+                  F.collect_list("piece").alias("pieces"))
+             .withColumn("best", F.array_max("pieces"))
              .join(totals, ["item_id", "form"])
              .withColumn("window_share", F.col("n_found") / F.col("n_windows"))
              .where((F.col("window_share") >= min_share) | (F.col("best.longest") >= long_excerpt)))
@@ -157,17 +176,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_cols: list[str], text_c
     alone = F.filter("pieces", lambda p: (p["longest"] >= long_excerpt) | (p["n"] >= min_share * F.col("n_windows"))
                      | (p == F.col("best")))
     (found.select("doc", "item_id", "form", "window_share", F.explode(alone).alias("piece"))
-     .select("doc", "item_id", "form", "window_share", "piece.shift", "piece.first", "piece.end")
+     .select("doc", "item_id", "form", "window_share", "piece.shift", "piece.first", "piece.end", "piece.excerpt")
      .write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
 
     whole = items.where(F.size("windows") == 0).select("item_id", "item_text").distinct()
-    texts = docs.select(key, F.col(text_col).alias("doc_text")).where("doc_text is not null")
-    # Written, so that the texts of the few documents found are brought into template form once.
-    (found.join(items.drop("windows"), ["item_id", "form"]).join(texts, "doc")
-     .withColumn("doc_text", untied(F.col("doc_text")))
-     .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "lost_names", words(F.col("item_text")).alias("item_raw"),
-             words(template(F.col("doc_text"))).alias("doc_words"), words(F.col("doc_text")).alias("doc_raw"))
+    aligned = (found.where("excerpt is not null").withColumn("shift", F.least("shift", F.lit(0)))
+               .withColumns({c: words(F.col(f"excerpt.{c}")) for c in ("doc_words", "doc_raw")}).drop("excerpt"))
+    # An item is held against every text of an id, so ids with several texts need all of them.
+    key_of_text = text_key(F.col("doc_text"))
+    several = texts.groupBy("doc").agg((F.min(key_of_text) != F.max(key_of_text)).alias("differ")).where("differ")
+    (found.join(several, "doc", "left_semi") if is_small else found).drop("excerpt").write.parquet(f"{folder}/looked_up")
+    looked_up = spark.read.parquet(f"{folder}/looked_up")
+    if not looked_up.isEmpty():
+        aligned = aligned.unionByName(looked_up.join(_with_words(texts.join(looked_up, "doc", "left_semi")), "doc"))
+    # Written, so that the words are split once.
+    (aligned.join(items.drop("windows"), ["item_id", "form"])
+     .select("doc", "item_id", "window_share", "shift", "first", "end", "item_words", "lost_names",
+             words(F.col("item_text")).alias("item_raw"), "doc_words", "doc_raw")
      .write.parquet(f"{folder}/aligned"))
     # Where a text does have names, only the form with names tells whether they are consistent.
     aligned = spark.read.parquet(f"{folder}/aligned").where(
