@@ -191,3 +191,20 @@ def test_all_telling_words_are_learned_however_many(spark):
     rows = [(" ".join(words[k::60]) + f" {copy}", 1) for k in range(60) for copy in range(3)] + [("river", 0)] * 9
     terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
     assert all(any(w == t.text or t.is_stem and w.startswith(t.text) for t in terms) for w in words)
+
+
+def test_forms_of_clean_texts_are_picked_before_any_shuffle(spark, monkeypatch):
+    # Invented words; null and repeated texts teach nothing more.
+    rows = [(f"you blarg {w}", 1) for w in ("one", "two", "three", "four")] + [(f"a kind word {i}", 0) for i in range(40)]
+    df, plans = spark.createDataFrame(rows + rows[:3] + [(None, 1), ("", 0)], "text string, label int"), []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda d: plans.append(d._jdf.queryExecution().sparkPlan().toString()) or collect(d))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        terms = toxicity.learn_lexicon(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "blarg" in {t.text for t in terms}
+    joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)

op9_toxicity: pick the forms of clean texts before they are shuffled

Symptom: Learning the lexicon shuffled more than the whole input.
Evidence: All 10.9 million word forms of clean texts were shuffled (104 of 181 MB over 0.10 GB), to keep those that are frequent in toxic texts.
Fix: The frequent forms are broadcast, so clean forms are picked where they arise. A form counts only if a hundredth of the toxic texts hold it, so their number depends on the length of texts, not on how many there are.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 404 -> 415 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.52 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 1101 -> 798 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 36.34 -> 24.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 99 MB; with hot keys, at 0.6 GB of input CPU 324 -> 274 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -231,7 +231,8 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
     toxic, clean = sizes.get(1, 0), max(1, sizes.get(0, 0))
     frequent = (forms.where("label = 1").groupBy("form").agg(F.count(F.lit(1)).alias("toxic"))
                 .where(F.col("toxic") >= max(3, toxic // 100)))
-    among_clean = forms.where("label = 0").join(frequent, "form", "left_semi").groupBy("form").agg(
+    # Each is in a hundredth of the toxic texts, so there are at most a hundred times as many as in one text.
+    among_clean = forms.where("label = 0").join(F.broadcast(frequent), "form", "left_semi").groupBy("form").agg(
         F.count(F.lit(1)).alias("clean"))
     telling = (frequent.join(among_clean, "form", "left").na.fill(0, ["clean"])
                .where(F.col("clean") / clean * 10 <= F.col("toxic") / max(1, toxic))
