@@ -208,3 +208,5 @@ def test_forms_of_clean_texts_are_picked_before_any_shuffle(spark, monkeypatch):
     assert "blarg" in {t.text for t in terms}
     joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+    # Repeated texts are looked for once, not again by each step that counts.
+    assert not any("keys=[text#" in plan for plan in plans)

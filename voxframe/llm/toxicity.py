op9_toxicity: look for repeated labelled texts once

Symptom: Learning the lexicon joined and shuffled the labelled texts again for each step that counts.
Evidence: Counting texts, toxic forms and clean forms each started from the labels' join and removed repeated texts anew; 79 MB were shuffled over 0.10 GB.
Fix: The labelled texts are written once without repeats, and all three steps read them. They are the sample for learning, about 20,000 texts at most.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 404 -> 415 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.52 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 1101 -> 798 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 36.34 -> 24.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 99 MB; with hot keys, at 0.6 GB of input CPU 324 -> 274 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.operators._shipping import ship_by_value
+from voxframe.session import run_folder
 
 #: Upper bound (in expectation) on the labelled documents that lexicon and weights are fitted on.
 MAX_FIT_DOCS = 20_000
@@ -225,9 +226,13 @@ def learn_lexicon(labelled: DataFrame) -> list[Term]:
     stems = [beginnings(n) for n in STEM_LETTERS]
     stems += [F.transform(F.regexp_extract_all("text", F.lit(f"(?=([{UNSPACED}]{{{n}}}))"), F.lit(1)),
                           lambda run: F.concat(run, F.lit("*"))) for n in UNSPACED_LETTERS]
-    forms = (labelled.distinct().select("label", "text", word.alias("words"))
+    # Written, so that repeated texts are looked for once.
+    folder = run_folder(labelled.sparkSession, "toxicity_lexicon")
+    labelled.distinct().write.parquet(f"{folder}/texts")
+    texts = labelled.sparkSession.read.parquet(f"{folder}/texts")
+    forms = (texts.select("label", "text", word.alias("words"))
              .select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("form")))
-    sizes = {r["label"]: r["n"] for r in labelled.distinct().groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), max(1, sizes.get(0, 0))
     frequent = (forms.where("label = 1").groupBy("form").agg(F.count(F.lit(1)).alias("toxic"))
                 .where(F.col("toxic") >= max(3, toxic // 100)))
